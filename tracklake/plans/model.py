@@ -56,6 +56,7 @@ class Tracker:
         self._search_pages = search_pages
         self._child_pages = child_pages
         self._catalog_pages = catalog_pages
+        self._child_records: dict[str, DataFrame] = {}
 
     @classmethod
     def from_landing(cls, landing: Landing) -> "Tracker":
@@ -94,9 +95,11 @@ class Tracker:
         return scans.run_issue_keys(self.issue_objects.drop("issue"))
 
     def child_records(self, resource: str) -> DataFrame:
-        """Records of one child resource stamped with their run's issue id."""
-        recs = scans.records(self.children, resource).drop("resource", "landed_at", "http_status", "table_name")
-        return scans.attach_issue_ids(recs, self.run_keys)
+        """Records of one child resource stamped with their run's issue id (built once per Tracker)."""
+        if resource not in self._child_records:
+            recs = scans.records(self.children, resource).drop("resource", "landed_at", "http_status", "table_name")
+            self._child_records[resource] = scans.attach_issue_ids(recs, self.run_keys)
+        return self._child_records[resource]
 
     # ---- catalogue ----------------------------------------------------
     @cached_property

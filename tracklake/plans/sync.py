@@ -9,6 +9,7 @@ landed runs again changes nothing but load stamps.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import Callable
 
@@ -83,13 +84,32 @@ class DuplicateKeys(RuntimeError):
     """A batch holds a key twice; nothing was written."""
 
 
-def apply(t: Tracker, store: TableStore, loaded_at=None, audit: bool = True, guard_versions: bool = False) -> dict[str, int]:
-    """Apply the batch described by ``t`` to ``store``; returns rows inserted per insert-if-absent table."""
+# Tables written together; groups run in order (catalogues, parents, then children).
+WRITE_GROUPS = [
+    ["status_categories", "statuses", "custom_field_definitions", "project"],
+    ["issues", "fix_versions", "components", "sprints"],
+    [n for n in SYNC_ORDER if TABLES[n].mode in (INSERT, REPLACE)],
+]
+CHILD_RESOURCES = ("changelog", "comments", "worklogs", "remote_links")
+
+
+def apply(
+    t: Tracker, store: TableStore, loaded_at=None, audit: bool = True, guard_versions: bool = False,
+    parallelism: int = 8,
+) -> dict[str, int]:
+    """Apply the batch described by ``t`` to ``store``; returns rows inserted per insert-if-absent table.
+
+    The shared parses (issue versions, latest versions, child records) and the
+    23 batch tables are persisted once, audited, then written group by group;
+    tables inside a group are independent and are submitted as concurrent
+    Spark jobs so small tables do not wait on each other.
+    """
     stamp_col = now_literal(loaded_at)
-    t.issue_objects.persist(StorageLevel.MEMORY_AND_DISK)
-    t.latest.persist(StorageLevel.MEMORY_AND_DISK)
+    shared = [t.issue_objects, t.latest, *[t.child_records(r) for r in CHILD_RESOURCES]]
+    for df in shared:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+    batch = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in build_tables(t).items()}
     try:
-        batch = build_tables(t)
         if audit:
             dups = audits.check_unique(batch).limit(20).collect()
             if dups:
@@ -101,27 +121,34 @@ def apply(t: Tracker, store: TableStore, loaded_at=None, audit: bool = True, gua
                 F.col("_stored").isNull() | F.col("updated").isNull() | (F.col("updated") >= F.col("_stored"))
             )
             scope = applied.select("issue_id")
-        inserted: dict[str, int] = {}
-        for name in SYNC_ORDER:
+
+        def write(name: str) -> tuple[str, int | None]:
             spec = TABLES[name]
             rows = batch[name]
             target = store.read(name)
             if spec.mode == UPSERT:
                 newer = "updated" if (guard_versions and name == "issues") else None
                 store.write_full(name, upsert(target, stamp(rows, spec, stamp_col), list(spec.key), newer))
-            elif spec.mode == INSERT:
+                return name, None
+            if spec.mode == INSERT:
                 new = insert_absent(target, stamp(rows, spec, stamp_col), list(spec.key))
                 before = len(store.live_parts(name))
                 store.append(name, new)
-                inserted[name] = _count_new_part(store, name, before)
-            elif spec.mode == REPLACE:
-                scoped = rows.join(scope.withColumnRenamed("issue_id", spec.scope), spec.scope, "left_semi")
-                result = replace_children(target, scope, stamp(scoped, spec, stamp_col), spec.scope)
-                store.write_full(name, result)
+                return name, _count_new_part(store, name, before)
+            scoped = rows.join(scope.withColumnRenamed("issue_id", spec.scope), spec.scope, "left_semi")
+            store.write_full(name, replace_children(target, scope, stamp(scoped, spec, stamp_col), spec.scope))
+            return name, None
+
+        inserted: dict[str, int] = {}
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            for group in WRITE_GROUPS:
+                for name, n in pool.map(write, group):
+                    if n is not None:
+                        inserted[name] = n
         return inserted
     finally:
-        t.latest.unpersist()
-        t.issue_objects.unpersist()
+        for df in [*batch.values(), *shared]:
+            df.unpersist()
 
 
 def _count_new_part(store: TableStore, name: str, before: int) -> int:
@@ -136,7 +163,9 @@ def stored_tables(store: TableStore) -> dict[str, DataFrame]:
 
 
 def table_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    counts = [(name, df.count()) for name, df in tables.items()]
+    """Row count per table, counted as concurrent jobs."""
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        counts = list(pool.map(lambda item: (item[0], item[1].count()), tables.items()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
