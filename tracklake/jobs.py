@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tracklake.functions.json_values import value_text
 from tracklake.operators import audits
 from tracklake.operators.writes import TableStore
-from tracklake.plans import analytics, children, issues, monitoring, pages, safety, sync
+from tracklake.plans import analytics, children, issues, models, monitoring, pages, safety, sync
 from tracklake.plans.model import Tracker
 from tracklake.plans.runlog import RunLog
 from tracklake.session import configure, scratch_root
@@ -263,3 +263,11 @@ def daily_backlog_snapshot(spark, root, first_day="2025-01-01", last_day="2026-0
 
 def issue_root_ancestor(spark, root): return analytics.issue_root_ancestor(issues.issue_hierarchy(_t(spark, root)))
 def linked_issue_groups(spark, root): return analytics.linked_issue_groups(issues.issue_links(_t(spark, root)))
+
+
+# -------------------------------------------------------------- models
+def report_type_classifier(spark, root):
+    return models.report_type_classifier(_t(spark, root), _table(spark, root, "report_type_map"))
+
+
+def resolution_days_model(spark, root): return models.resolution_days_model(_t(spark, root))
