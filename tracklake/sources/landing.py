@@ -87,10 +87,15 @@ def as_pages(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add ``records`` (array<variant>) and ``reason`` (NULL when the row is usable)."""
-    parsed = pages.withColumn(
-        "records", F.when(F.col("http_status") == 200, _records(F.col("resource"), F.col("body")))
-    )
+    """Add ``records`` (array<variant>) and ``reason`` (NULL when the row is usable).
+
+    The parse is produced by a one-row ``inline`` generator: filters on the
+    parsed column cannot be pushed below a generator, so each body is parsed
+    exactly once instead of once for the usability filter and again for the
+    records.
+    """
+    records = F.when(F.col("http_status") == 200, _records(F.col("resource"), F.col("body")))
+    parsed = pages.select("*", F.inline(F.array(F.struct(records.alias("records")))))
     reason = (
         F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit("http_error"))
         .when(F.col("records").isNull(), F.lit("unparsable"))
