@@ -53,6 +53,12 @@ def _expand(n: Column) -> Column:
     )
 
 
+def _settled(n: Column) -> Column:
+    """True for nodes that expansion keeps as they are (text leaves and plain strings)."""
+    no_children = F.try_variant_get(n, "$.content", "array<variant>").isNull()
+    return _is_text_node(n) | (no_children & _is_string(n))
+
+
 def _leaf_text(n: Column) -> Column:
     return F.when(_is_text_node(n), vstr(n, "$.text")).otherwise(vstr(n, "$"))
 
@@ -70,13 +76,14 @@ def rich_text(v: Column, max_depth: int = RICH_TEXT_MAX_DEPTH) -> Column:
     leaves gives ``''`` and any other JSON value gives NULL.
 
     The tree is expanded level by level with higher-order functions, which keeps
-    document order and needs no UDF.
+    document order and needs no UDF; once every node is a leaf the remaining
+    levels only check and pass the array through.
     """
     t = vtype(v)
     leaves = F.aggregate(
         F.sequence(F.lit(1), F.lit(max_depth)),
         F.array(v),
-        lambda acc, _: F.flatten(F.transform(acc, _expand)),
+        lambda acc, _: F.when(F.forall(acc, _settled), acc).otherwise(F.flatten(F.transform(acc, _expand))),
     )
     text = F.array_join(F.transform(leaves, _leaf_text), "")
     checked = F.when(
