@@ -57,3 +57,22 @@ def test_recent_failures_against_pandas(spark):
     p = pd.read_parquet(f"{root}/sync_runs.parquet")
     p = p[(p.pipeline_name == "tracker_sync") & (p.status == "Failed")].sort_values("log_id", ascending=False).head(20)
     assert got == list(p.log_id)
+
+
+def test_queries_match_reference_sql(spark):
+    import duckdb
+
+    from tracklake import jobs
+
+    for sf in ("sf0.01", "odd"):
+        root = data_dir(sf)
+        con = duckdb.connect()
+        con.execute(f"CREATE VIEW sync_runs AS SELECT * FROM read_parquet('{root}/sync_runs.parquet')")
+        for name, sql in monitoring.REFERENCE_SQL.items():
+            expect = [tuple(r) for r in con.execute(sql).fetchall()]
+            got = [tuple(r) for r in getattr(jobs, name)(spark, root).collect()]
+            if name in ("run_durations", "rows_processed_series", "runs_per_day", "recent_failures"):
+                assert got == expect, name
+            else:
+                assert sorted(got, key=repr) == sorted(expect, key=repr), name
+        con.close()

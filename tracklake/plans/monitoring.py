@@ -119,3 +119,59 @@ def run_alerts(runs: DataFrame, pipeline_name: str = PIPELINE, as_of: Stamp = AS
         F.lit(None).cast("bigint").alias("log_id"), F.lit("stale").alias("alert")
     )
     return failed.unionByName(stuck).unionByName(stale)
+
+
+# Reference SQL over a ``sync_runs`` table, with the default pipeline, as_of
+# and range, stating what each query above returns (DuckDB dialect; minute and
+# second differences there count unit boundaries crossed, as above).
+LAST_RUN_STATUS_SQL = """
+SELECT log_id, status FROM sync_runs WHERE pipeline_name = 'tracker_sync' ORDER BY log_id DESC LIMIT 1
+"""
+MINUTES_SINCE_SUCCESS_SQL = """
+SELECT date_diff('minute', MAX(end_time), TIMESTAMP '2026-07-01 00:00:00') AS minutes_since_success
+FROM sync_runs WHERE pipeline_name = 'tracker_sync' AND status = 'Success'
+"""
+SUCCESS_RATE_SQL = """
+SELECT CAST(100.0 * SUM(CASE WHEN status = 'Success' THEN 1 ELSE 0 END) / NULLIF(COUNT(*), 0) AS DOUBLE) AS success_rate_pct
+FROM sync_runs WHERE pipeline_name = 'tracker_sync' AND start_time >= TIMESTAMP '2026-06-24 00:00:00'
+"""
+RUN_DURATIONS_SQL = """
+SELECT log_id, start_time AS time, date_diff('second', start_time, end_time) AS duration_seconds
+FROM sync_runs WHERE pipeline_name = 'tracker_sync'
+  AND start_time BETWEEN TIMESTAMP '2025-01-01 00:00:00' AND TIMESTAMP '2026-07-01 00:00:00'
+ORDER BY start_time
+"""
+ROWS_PROCESSED_SERIES_SQL = """
+SELECT log_id, start_time AS time, rows_processed
+FROM sync_runs WHERE pipeline_name = 'tracker_sync' AND status = 'Success'
+  AND start_time BETWEEN TIMESTAMP '2025-01-01 00:00:00' AND TIMESTAMP '2026-07-01 00:00:00'
+ORDER BY start_time
+"""
+RUNS_PER_DAY_SQL = """
+SELECT CAST(start_time AS DATE) AS day,
+       CAST(SUM(CASE WHEN status = 'Success' THEN 1 ELSE 0 END) AS BIGINT) AS successes,
+       CAST(SUM(CASE WHEN status = 'Failed' THEN 1 ELSE 0 END) AS BIGINT) AS failures
+FROM sync_runs WHERE pipeline_name = 'tracker_sync'
+  AND start_time BETWEEN TIMESTAMP '2025-01-01 00:00:00' AND TIMESTAMP '2026-07-01 00:00:00'
+GROUP BY 1 ORDER BY 1
+"""
+RECENT_FAILURES_SQL = """
+SELECT log_id, start_time, end_time, rows_processed, error_message
+FROM sync_runs WHERE pipeline_name = 'tracker_sync' AND status = 'Failed' ORDER BY log_id DESC LIMIT 20
+"""
+STUCK_RUNS_SQL = """
+SELECT log_id, start_time, date_diff('minute', start_time, TIMESTAMP '2026-07-01 00:00:00') AS running_minutes
+FROM sync_runs WHERE pipeline_name = 'tracker_sync' AND status = 'Running'
+  AND start_time < TIMESTAMP '2026-06-30 23:00:00'
+"""
+
+REFERENCE_SQL = {
+    "last_run_status": LAST_RUN_STATUS_SQL,
+    "minutes_since_success": MINUTES_SINCE_SUCCESS_SQL,
+    "success_rate": SUCCESS_RATE_SQL,
+    "run_durations": RUN_DURATIONS_SQL,
+    "rows_processed_series": ROWS_PROCESSED_SERIES_SQL,
+    "runs_per_day": RUNS_PER_DAY_SQL,
+    "recent_failures": RECENT_FAILURES_SQL,
+    "stuck_runs": STUCK_RUNS_SQL,
+}
