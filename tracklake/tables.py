@@ -175,7 +175,7 @@ SYNC_ORDER = [
 
 INSERT_TABLES = [n for n in SYNC_ORDER if TABLES[n].mode == INSERT]
 
-# Foreign keys checked by the reference audit: (table, column, parent table, parent column).
+# Foreign keys audited by check_references: (table, column, parent table, parent column).
 REFERENCES = [
     ("issues", "project_id", "project", "project_id"),
     ("statuses", "category_id", "status_categories", "category_id"),
