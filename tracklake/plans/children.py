@@ -174,7 +174,7 @@ def live_statuses(t: Tracker) -> DataFrame:
 
 
 def status_categories(t: Tracker) -> DataFrame:
-    rows = live_statuses(t).filter(F.col("category_id").isNotNull()).join(t.run_order, "extract_id")
+    rows = live_statuses(t).filter(F.col("category_id").isNotNull()).join(t.catalog_run_order, "extract_id")
     out = latest_per_key(
         rows.select("category_id", "category_key", "category_name", "color_name", "run_start", "extract_id", "pos"),
         ["category_id"], ["run_start", "extract_id", "pos"],
@@ -205,14 +205,14 @@ def ghost_statuses(t: Tracker) -> DataFrame:
 def statuses(t: Tracker) -> DataFrame:
     live = live_statuses(t).select("extract_id", "status_id", "status_name", "category_id", F.col("pos").alias("_p"))
     ghosts = ghost_statuses(t).withColumn("_p", F.lit(-1))
-    rows = live.unionByName(ghosts).filter(F.col("status_id").isNotNull()).join(t.run_order, "extract_id")
+    rows = live.unionByName(ghosts).filter(F.col("status_id").isNotNull()).join(t.catalog_run_order, "extract_id")
     out = latest_per_key(rows, ["status_id"], ["run_start", "extract_id", "_p"])
     return out.select("status_id", "status_name", "category_id")
 
 
 def custom_field_definitions(t: Tracker) -> DataFrame:
     rows = scans.scan_field_rows(_newest_per_run(t.catalogs, "fields")).filter(F.col("field_id").isNotNull())
-    rows = rows.join(t.run_order, "extract_id")
+    rows = rows.join(t.catalog_run_order, "extract_id")
     out = latest_per_key(
         rows.select("field_id", "field_name", "field_type", "run_start", "extract_id", "ordinal"),
         ["field_id"], ["run_start", "extract_id", "ordinal"],

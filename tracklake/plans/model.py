@@ -111,6 +111,12 @@ class Tracker:
         """Each run's earliest usable fetched_at over all three page tables."""
         return run_order(self.search.unionByName(self.children).unionByName(self.catalogs))
 
+    @cached_property
+    def catalog_run_order(self) -> DataFrame:
+        """Run order by catalogue pages alone: a run lands its catalogues first, and the
+        catalogue tables only need the runs that have a catalogue response."""
+        return run_order(self.catalogs)
+
 
 def run_order(pages: DataFrame) -> DataFrame:
     """``extract_id, run_start``: each run's earliest usable fetched_at.
