@@ -299,19 +299,26 @@ def field_by_name(t: Tracker, names: list[str] | None = None) -> DataFrame:
 
 
 # ------------------------------------------------ dimensions, every version
+# Which sighting of a dimension row is the latest: the carrying version's
+# updated instant, then higher issue id, then later array position; the same
+# issue version landed by several runs can carry different attributes (a
+# version released or a sprint closed in between), and the later fetch wins.
+SIGHTING_ORDER = ["updated", "issue_id", "_apos", "fetched_at", "extract_id"]
+
+
 def _dimension(t: Tracker, path: str, key: str, attrs: dict[str, callable]) -> DataFrame:
     i = F.col("issue")
     project_id = _bigint_id(field(i, "project.id"))
     exploded = t.issue_objects.select(
-        "issue_id", "updated", project_id.alias("_project_id"),
+        "issue_id", "updated", "fetched_at", "extract_id", project_id.alias("_project_id"),
         F.posexplode(_array(i, path)).alias("_apos", "e"),
     )
     rows = exploded.select(
         _bigint_id(F.try_variant_get(F.col("e"), "$.id", "variant")).alias(key),
         *[fn(F.col("e")).alias(name) for name, fn in attrs.items()],
-        "updated", "issue_id", "_apos",
+        *SIGHTING_ORDER,
     ).filter(F.col(key).isNotNull())
-    return latest_per_key(rows, [key], ["updated", "issue_id", "_apos"]).drop("updated", "issue_id", "_apos")
+    return latest_per_key(rows, [key], SIGHTING_ORDER).drop(*SIGHTING_ORDER)
 
 
 def fix_versions(t: Tracker) -> DataFrame:
@@ -353,9 +360,9 @@ def project(t: Tracker) -> DataFrame:
         fstr(i, "project.key").alias("project_key"),
         fstr(i, "project.name").alias("project_name"),
         fstr(i, "project.projectTypeKey").alias("project_type_key"),
-        "updated", "issue_id", F.lit(0).alias("_apos"),
+        "updated", "issue_id", F.lit(0).alias("_apos"), "fetched_at", "extract_id",
     ).filter(F.col("project_id").isNotNull())
-    return latest_per_key(rows, ["project_id"], ["updated", "issue_id", "_apos"]).drop("updated", "issue_id", "_apos")
+    return latest_per_key(rows, ["project_id"], SIGHTING_ORDER).drop(*SIGHTING_ORDER)
 
 
 # ------------------------------------------ first landing, every version
