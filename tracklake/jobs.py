@@ -234,9 +234,7 @@ def sprint_load(spark, root):
 
 def sprint_membership(t: Tracker) -> DataFrame:
     """``issue_id, sprint_id, done, story_points`` from each issue's latest version."""
-    points_ids = sorted(
-        r.field_id for r in children.custom_field_definitions(t).filter(F.col("field_name") == "Story Points").collect()
-    )
+    points_ids = safety.definition_ids(t, ["Story Points"])["Story Points"]
     rank = t.field_catalog.first_id("Rank")
     points = [value_text(issues.custom(F.col("issue"), fid)).try_cast("double") for fid in points_ids if fid != rank]
     present = F.filter(F.array(*points), lambda x: x.isNotNull()) if points else F.array().cast("array<double>")

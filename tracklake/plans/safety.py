@@ -42,7 +42,7 @@ REPORT_TYPE = "Report"
 ACTION_TYPE = "Further Action"
 
 
-def _definition_ids(t: Tracker, names: list[str]) -> dict[str, list[str]]:
+def definition_ids(t: Tracker, names: list[str]) -> dict[str, list[str]]:
     """Field ids per display name from the field-definition table, ascending id order."""
     defs = children.custom_field_definitions(t).filter(F.col("field_name").isin(*names))
     got = defs.select("field_id", "field_name").limit(MAX_CATALOG_FIELDS + 1).collect()
@@ -67,7 +67,7 @@ def named_display(issue: Column, field_ids: list[str], rank_id: str | None) -> C
 
 def pivot_columns(t: Tracker, names: dict[str, str] | None = None) -> list[Column]:
     names = names or DASHBOARD_FIELDS
-    ids = _definition_ids(t, list(names.values()))
+    ids = definition_ids(t, list(names.values()))
     rank = t.field_catalog.first_id("Rank")
     return [named_display(F.col("issue"), ids[n], rank).alias(col) for col, n in names.items()]
 
