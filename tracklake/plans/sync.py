@@ -125,18 +125,17 @@ def apply(
         def write(name: str) -> tuple[str, int | None]:
             spec = TABLES[name]
             rows = batch[name]
-            target = store.read(name)
             if spec.mode == UPSERT:
                 newer = "updated" if (guard_versions and name == "issues") else None
-                store.write_full(name, upsert(target, stamp(rows, spec, stamp_col), list(spec.key), newer))
+                store.upsert(name, stamp(rows, spec, stamp_col), list(spec.key), newer)
                 return name, None
             if spec.mode == INSERT:
-                new = insert_absent(target, stamp(rows, spec, stamp_col), list(spec.key))
+                new = insert_absent(store.read(name), stamp(rows, spec, stamp_col), list(spec.key))
                 before = len(store.live_parts(name))
                 store.append(name, new)
                 return name, _count_new_part(store, name, before)
             scoped = rows.join(scope.withColumnRenamed("issue_id", spec.scope), spec.scope, "left_semi")
-            store.write_full(name, replace_children(target, scope, stamp(scoped, spec, stamp_col), spec.scope))
+            store.replace(name, scope, stamp(scoped, spec, stamp_col), spec.scope)
             return name, None
 
         inserted: dict[str, int] = {}
