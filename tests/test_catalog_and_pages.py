@@ -33,3 +33,20 @@ def test_sync_counts_issues_and_comments(landed):
     expect = brute.sync_counts(root)
     got = {(r.extract_id, r.table_name): r.row_count for r in sync.sync_counts(t).collect() if r.table_name in ("issues", "comments")}
     assert got == expect
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.01"])
+def test_scans_and_quarantine_match_reference_sql(spark, sf):
+    import duckdb
+
+    from tracklake import jobs
+
+    root = data_dir(sf)
+    con = duckdb.connect()
+    for table in ("search_pages", "issue_child_pages", "catalog_pages"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{root}/{table}.parquet')")
+    for name, sql in pages.REFERENCE_SQL.items():
+        expect = sorted((tuple(r) for r in con.execute(sql).fetchall()), key=repr)
+        got = sorted((tuple(r) for r in getattr(jobs, name)(spark, root).collect()), key=repr)
+        assert got == expect, name
+    con.close()

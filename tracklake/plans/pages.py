@@ -95,3 +95,103 @@ def incremental_candidates(t: Tracker, as_of, days: int) -> DataFrame:
     objs = t.issue_objects
     return objs.filter((F.col("fetched_at") <= as_of) & (F.col("updated") >= lo) & (F.col("updated") <= as_of))
 
+
+
+# Reference SQL (DuckDB dialect) over the landed tables, stating what the
+# catalogue scans and the quarantine return.  A usable catalogue page is an
+# HTTP 200 landing whose body is a JSON array; a page landed several times is
+# read once, from its earliest landing.
+_FIRST_GOOD_CATALOG = """
+WITH landed AS (
+    SELECT extract_id, body,
+           row_number() OVER (PARTITION BY extract_id, resource, page_no ORDER BY fetched_at, landed_at) AS landing
+    FROM catalog_pages
+    WHERE resource = '{resource}' AND http_status = 200 AND json_valid(body)
+      AND json_type(body{path}) = 'ARRAY'
+),
+elements AS (
+    SELECT extract_id, arr, unnest(range(CAST(json_array_length(arr) AS BIGINT))) AS i
+    FROM (SELECT extract_id, json_extract(body, '${path_suffix}') AS arr FROM landed WHERE landing = 1)
+),
+e AS (SELECT extract_id, CAST(i AS INTEGER) AS pos, json_extract(arr, '$[' || i || ']') AS rec FROM elements)
+"""
+
+SCAN_FIELDS_SQL = _FIRST_GOOD_CATALOG.format(resource="fields", path="", path_suffix="") + """
+SELECT extract_id, pos AS ordinal,
+       json_extract_string(rec, '$.id') AS field_id,
+       json_extract_string(rec, '$.name') AS field_name,
+       json_extract_string(rec, '$.schema.type') AS field_type,
+       TRY_CAST(json_extract(rec, '$.custom') AS BOOLEAN) AS custom
+FROM e
+"""
+
+SCAN_STATUSES_SQL = _FIRST_GOOD_CATALOG.format(resource="statuses", path="", path_suffix="") + """
+SELECT extract_id, pos,
+       json_extract_string(rec, '$.id') AS status_id,
+       json_extract_string(rec, '$.name') AS status_name,
+       TRY_CAST(json_extract_string(rec, '$.statusCategory.id') AS INTEGER) AS category_id,
+       json_extract_string(rec, '$.statusCategory.key') AS category_key,
+       json_extract_string(rec, '$.statusCategory.name') AS category_name,
+       json_extract_string(rec, '$.statusCategory.colorName') AS color_name
+FROM e
+"""
+
+SCAN_PROJECTS_SQL = _FIRST_GOOD_CATALOG.format(resource="projects", path=", '$.values'", path_suffix=".values") + """
+SELECT extract_id,
+       TRY_CAST(json_extract_string(rec, '$.id') AS BIGINT) AS project_id,
+       json_extract_string(rec, '$.key') AS project_key,
+       json_extract_string(rec, '$.name') AS project_name
+FROM e
+"""
+
+# Where each resource keeps its record array: a key of the body object, or the body itself.
+QUARANTINE_FAILED_PAGES_SQL = """
+WITH pages AS (
+    SELECT 'search_pages' AS table_name, extract_id, 'issues' AS resource, CAST(NULL AS VARCHAR) AS issue_key,
+           page_no, fetched_at, http_status, body
+    FROM search_pages
+    UNION ALL
+    SELECT 'issue_child_pages', extract_id, resource, issue_key, page_no, fetched_at, http_status, body
+    FROM issue_child_pages
+    UNION ALL
+    SELECT 'catalog_pages', extract_id, resource, NULL, page_no, fetched_at, http_status, body
+    FROM catalog_pages
+),
+judged AS (
+    SELECT *,
+        CASE
+            WHEN http_status IS NULL OR http_status <> 200 THEN 'http_error'
+            WHEN NOT json_valid(body) THEN 'unparsable'
+            WHEN (CASE
+                    WHEN resource = 'issues' THEN json_type(body, '$.issues')
+                    WHEN resource IN ('changelog', 'projects') THEN json_type(body, '$.values')
+                    WHEN resource = 'comments' THEN json_type(body, '$.comments')
+                    WHEN resource = 'worklogs' THEN json_type(body, '$.worklogs')
+                    WHEN resource IN ('remote_links', 'statuses', 'fields') THEN json_type(body)
+                  END) IS DISTINCT FROM 'ARRAY' THEN 'unparsable'
+        END AS reason
+    FROM pages
+),
+bad AS (
+    SELECT DISTINCT table_name, extract_id, resource, issue_key, page_no, fetched_at, http_status, reason
+    FROM judged WHERE reason IS NOT NULL
+),
+good AS (
+    SELECT table_name, extract_id, resource, issue_key, page_no, max(fetched_at) AS last_good
+    FROM judged WHERE reason IS NULL
+    GROUP BY ALL
+)
+SELECT b.table_name, b.extract_id, b.resource, b.issue_key, b.page_no, b.fetched_at, b.http_status, b.reason,
+       coalesce(g.last_good > b.fetched_at, false) AS recovered
+FROM bad b
+LEFT JOIN good g
+  ON b.table_name = g.table_name AND b.extract_id = g.extract_id AND b.resource IS NOT DISTINCT FROM g.resource
+ AND b.issue_key IS NOT DISTINCT FROM g.issue_key AND b.page_no = g.page_no
+"""
+
+REFERENCE_SQL = {
+    "scan_fields": SCAN_FIELDS_SQL,
+    "scan_statuses": SCAN_STATUSES_SQL,
+    "scan_projects": SCAN_PROJECTS_SQL,
+    "quarantine_failed_pages": QUARANTINE_FAILED_PAGES_SQL,
+}
