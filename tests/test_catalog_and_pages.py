@@ -45,7 +45,9 @@ def test_scans_and_quarantine_match_reference_sql(spark, sf):
     con = duckdb.connect()
     for table in ("search_pages", "issue_child_pages", "catalog_pages"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{root}/{table}.parquet')")
-    for name, sql in pages.REFERENCE_SQL.items():
+    from tracklake.plans import issues
+
+    for name, sql in {**pages.REFERENCE_SQL, "issue_labels": issues.ISSUE_LABELS_SQL}.items():
         expect = sorted((tuple(r) for r in con.execute(sql).fetchall()), key=repr)
         got = sorted((tuple(r) for r in getattr(jobs, name)(spark, root).collect()), key=repr)
         assert got == expect, name

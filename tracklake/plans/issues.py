@@ -25,7 +25,7 @@ from tracklake.functions.json_values import (
     vtype,
 )
 from tracklake.functions.times import local_date, utc_timestamp
-from tracklake.plans.model import LANDING_ORDER, Tracker, first_per_key, latest_per_key
+from tracklake.plans.model import ISSUE_VERSIONS_SQL, LANDING_ORDER, Tracker, first_per_key, latest_per_key
 
 CUSTOM_PREFIX = "customfield_"
 
@@ -182,6 +182,14 @@ def issue_labels(t: Tracker) -> DataFrame:
     return label_rows(t.latest)
 
 
+# Reference SQL (DuckDB dialect) for issue_labels over ``search_pages``.
+ISSUE_LABELS_SQL = ISSUE_VERSIONS_SQL + """
+SELECT DISTINCT issue_id, issue_key, label
+FROM (SELECT issue_id, issue_key, unnest(json_extract_string(rec, '$.fields.labels[*]')) AS label FROM latest)
+WHERE label IS NOT NULL
+"""
+
+
 def _junction(versions: DataFrame, path: str, out: str) -> DataFrame:
     ids = F.transform(_array(F.col("issue"), path), lambda e: _bigint_id(F.try_variant_get(e, "$.id", "variant")))
     ids = F.array_distinct(F.filter(ids, lambda x: x.isNotNull()))

@@ -125,3 +125,40 @@ def run_order(pages: DataFrame) -> DataFrame:
     needs no global ranking (and no single-partition window).
     """
     return pages.groupBy("extract_id").agg(F.min("fetched_at").alias("run_start"))
+
+
+# Reference SQL (DuckDB dialect): the CTEs ``versions`` (every issue object of a
+# usable search page; an identical re-landing is read once, while separate
+# fetches of one page each offer their objects) and ``latest`` (each issue's
+# winning version, ranked as VERSION_ORDER above).  Offsets in ``updated`` are
+# applied and the result is zone-less UTC.
+ISSUE_VERSIONS_SQL = """
+WITH landed AS (
+    SELECT DISTINCT extract_id, page_no, fetched_at, body
+    FROM search_pages
+    WHERE http_status = 200 AND json_valid(body) AND json_type(body, '$.issues') = 'ARRAY'
+),
+objects AS (
+    SELECT extract_id, page_no, fetched_at, json_extract(body, '$.issues') AS arr,
+           unnest(range(CAST(json_array_length(body, '$.issues') AS BIGINT))) AS pos
+    FROM landed
+),
+versions AS (
+    SELECT TRY_CAST(json_extract_string(rec, '$.id') AS BIGINT) AS issue_id,
+           json_extract_string(rec, '$.key') AS issue_key,
+           extract_id, page_no, pos, fetched_at, rec,
+           timezone('UTC', try_strptime(json_extract_string(rec, '$.fields.updated'),
+                                        ['%Y-%m-%dT%H:%M:%S.%g%z', '%Y-%m-%dT%H:%M:%S%z'])) AS updated
+    FROM (SELECT *, json_extract(arr, '$[' || pos || ']') AS rec FROM objects)
+    WHERE TRY_CAST(json_extract_string(rec, '$.id') AS BIGINT) IS NOT NULL
+),
+latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY issue_id
+            ORDER BY updated DESC NULLS LAST, fetched_at DESC, extract_id DESC, page_no DESC, pos DESC
+        ) AS rank
+        FROM versions
+    ) WHERE rank = 1
+)
+"""

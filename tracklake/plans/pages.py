@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.plans.model import Tracker
+from tracklake.plans.model import ISSUE_VERSIONS_SQL, Tracker
 from tracklake.sources import scans
 from tracklake.sources.landing import PAGE_ID, parse_pages, usable_pages
 
@@ -189,7 +189,14 @@ LEFT JOIN good g
  AND b.issue_key IS NOT DISTINCT FROM g.issue_key AND b.page_no = g.page_no
 """
 
+LATEST_ISSUE_VERSION_SQL = ISSUE_VERSIONS_SQL + """
+SELECT l.issue_id, l.issue_key, l.extract_id, l.page_no, l.updated, c.versions
+FROM latest l
+JOIN (SELECT issue_id, count(DISTINCT extract_id) AS versions FROM versions GROUP BY issue_id) c USING (issue_id)
+"""
+
 REFERENCE_SQL = {
+    "latest_issue_version": LATEST_ISSUE_VERSION_SQL,
     "scan_fields": SCAN_FIELDS_SQL,
     "scan_statuses": SCAN_STATUSES_SQL,
     "scan_projects": SCAN_PROJECTS_SQL,
