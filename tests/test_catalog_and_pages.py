@@ -47,7 +47,13 @@ def test_scans_and_quarantine_match_reference_sql(spark, sf):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{root}/{table}.parquet')")
     from tracklake.plans import issues
 
-    for name, sql in {**pages.REFERENCE_SQL, "issue_labels": issues.ISSUE_LABELS_SQL}.items():
+    issue_sql = {
+        "issue_labels": issues.ISSUE_LABELS_SQL,
+        "issue_hierarchy": issues.ISSUE_HIERARCHY_SQL,
+        "issue_fix_versions": issues.ISSUE_FIX_VERSIONS_SQL,
+        "issue_components": issues.ISSUE_COMPONENTS_SQL,
+    }
+    for name, sql in {**pages.REFERENCE_SQL, **issue_sql}.items():
         expect = sorted((tuple(r) for r in con.execute(sql).fetchall()), key=repr)
         got = sorted((tuple(r) for r in getattr(jobs, name)(spark, root).collect()), key=repr)
         assert got == expect, name

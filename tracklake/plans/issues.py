@@ -25,7 +25,7 @@ from tracklake.functions.json_values import (
     vtype,
 )
 from tracklake.functions.times import local_date, utc_timestamp
-from tracklake.plans.model import ISSUE_VERSIONS_SQL, LANDING_ORDER, Tracker, first_per_key, latest_per_key
+from tracklake.plans.model import ISSUE_VERSIONS_SQL, LANDING_ORDER, sql_json_id, Tracker, first_per_key, latest_per_key
 
 CUSTOM_PREFIX = "customfield_"
 
@@ -196,6 +196,20 @@ def _junction(versions: DataFrame, path: str, out: str) -> DataFrame:
     return versions.select("issue_id", "issue_key", F.explode(ids).alias(out))
 
 
+def _junction_sql(path: str, out: str) -> str:
+    """Reference SQL (DuckDB dialect) for a junction of the latest versions' ``path`` array ids."""
+    return ISSUE_VERSIONS_SQL + f"""
+SELECT DISTINCT issue_id, issue_key, {out} FROM (
+    SELECT issue_id, issue_key, {sql_json_id("json_extract(el, '$.id')")} AS {out}
+    FROM (SELECT issue_id, issue_key, unnest(json_extract(rec, '$.fields.{path}[*]')) AS el FROM latest)
+) WHERE {out} IS NOT NULL
+"""
+
+
+ISSUE_FIX_VERSIONS_SQL = _junction_sql("fixVersions", "version_id")
+ISSUE_COMPONENTS_SQL = _junction_sql("components", "component_id")
+
+
 def fix_version_links(versions: DataFrame) -> DataFrame:
     return _junction(versions, "fixVersions", "version_id")
 
@@ -254,6 +268,19 @@ def issue_hierarchy(t: Tracker) -> DataFrame:
     return hierarchy_rows(t.latest)
 
 
+# Reference SQL (DuckDB dialect) for issue_hierarchy over ``search_pages``.
+ISSUE_HIERARCHY_SQL = ISSUE_VERSIONS_SQL + f"""
+SELECT * FROM (
+    SELECT issue_id AS child_issue_id, issue_key AS child_issue_key,
+           {sql_json_id("json_extract(rec, '$.fields.parent.id')")} AS parent_issue_id,
+           json_extract_string(rec, '$.fields.parent.key') AS parent_issue_key,
+           CASE WHEN TRY_CAST(json_extract(rec, '$.fields.issuetype.subtask') AS BOOLEAN) THEN 'subtask'
+                ELSE 'epic_child' END AS relationship_type
+    FROM latest
+) WHERE parent_issue_id IS NOT NULL
+"""
+
+
 def first_non_null(issue: Column, field_ids: list[str]) -> tuple[Column, Column]:
     """(value, field_id) of the first id whose value is not JSON null, in the given order."""
     if not field_ids:

@@ -162,3 +162,12 @@ latest AS (
     ) WHERE rank = 1
 )
 """
+
+
+def sql_json_id(x: str) -> str:
+    """DuckDB expression for a JSON id as BIGINT: NULL when missing, null, numeric 0, '' or boolean."""
+    return (
+        f"CASE WHEN json_type({x}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND CAST({x} AS DOUBLE) = 0 THEN NULL "
+        f"WHEN json_type({x}) = 'BOOLEAN' THEN NULL "
+        f"ELSE TRY_CAST(json_extract_string({x}, '$') AS BIGINT) END"
+    )
