@@ -45,13 +45,16 @@ def test_scans_and_quarantine_match_reference_sql(spark, sf):
     con = duckdb.connect()
     for table in ("search_pages", "issue_child_pages", "catalog_pages"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{root}/{table}.parquet')")
-    from tracklake.plans import issues
+    from tracklake.plans import analytics, children, issues
 
     issue_sql = {
         "issue_labels": issues.ISSUE_LABELS_SQL,
         "issue_hierarchy": issues.ISSUE_HIERARCHY_SQL,
         "issue_fix_versions": issues.ISSUE_FIX_VERSIONS_SQL,
         "issue_components": issues.ISSUE_COMPONENTS_SQL,
+        "issue_changelog": children.ISSUE_CHANGELOG_SQL,
+        "issue_status_history": children.ISSUE_STATUS_HISTORY_SQL,
+        "status_transition_counts": analytics.STATUS_TRANSITION_COUNTS_SQL,
     }
     for name, sql in {**pages.REFERENCE_SQL, **issue_sql}.items():
         expect = sorted((tuple(r) for r in con.execute(sql).fetchall()), key=repr)

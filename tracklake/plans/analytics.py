@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.times import days_between, seconds_between
 from tracklake.operators.graph import connected_components, root_ancestor
+from tracklake.plans.children import ISSUE_STATUS_HISTORY_SQL
 
 
 def status_dwell_times(history: DataFrame) -> DataFrame:
@@ -110,6 +111,14 @@ def status_transition_counts(history: DataFrame) -> DataFrame:
     )
 
 
+# Reference SQL (DuckDB dialect) over the landed tables, on top of the status history's.
+STATUS_TRANSITION_COUNTS_SQL = f"""
+SELECT from_status_id, to_status_id, count(*) AS transitions, count(DISTINCT issue_id) AS issues
+FROM ({ISSUE_STATUS_HISTORY_SQL}) history
+GROUP BY from_status_id, to_status_id
+"""
+
+
 def estimate_accuracy(issues: DataFrame) -> DataFrame:
     rows = issues.filter((F.col("original_estimate_seconds") > 0) & F.col("time_spent_seconds").isNotNull())
     agg = rows.groupBy("project_key").agg(

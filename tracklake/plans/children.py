@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.json_values import rich_text, vstr
 from tracklake.functions.times import utc_timestamp
-from tracklake.plans.model import LANDING_ORDER, Tracker, first_per_key, latest_per_key
+from tracklake.plans.model import ISSUE_VERSIONS_SQL, LANDING_ORDER, Tracker, first_per_key, latest_per_key
 from tracklake.sources import scans
 
 
@@ -86,6 +86,81 @@ def issue_status_history(t: Tracker) -> DataFrame:
     return first_per_key(status_items(t), KEY, LANDING_ORDER).select(*STATUS_HISTORY_COLUMNS)
 
 
+# Reference SQL (DuckDB dialect) over ``search_pages`` and ``issue_child_pages``:
+# changelog entries of usable pages, stamped with the issue id of the same
+# run's issue object with the page's key (the newest such object when a run
+# repeats a key), one row per item with every landing kept.
+CHANGELOG_ITEMS_SQL = ISSUE_VERSIONS_SQL + """,
+run_keys AS (
+    SELECT extract_id, issue_key, issue_id FROM (
+        SELECT extract_id, issue_key, issue_id, row_number() OVER (
+            PARTITION BY extract_id, issue_key ORDER BY updated DESC NULLS LAST, page_no DESC, pos DESC
+        ) AS pick
+        FROM versions
+    ) WHERE pick = 1
+),
+child AS (
+    SELECT DISTINCT extract_id, issue_key, page_no, fetched_at, body
+    FROM issue_child_pages
+    WHERE resource = 'changelog' AND http_status = 200 AND json_valid(body)
+      AND json_type(body, '$.values') = 'ARRAY'
+),
+entries AS (
+    SELECT k.issue_id, c.issue_key, c.extract_id, c.page_no, c.fetched_at, json_extract(c.body, '$.values') AS arr,
+           unnest(range(CAST(json_array_length(c.body, '$.values') AS BIGINT))) AS pos
+    FROM child c JOIN run_keys k USING (extract_id, issue_key)
+),
+entry AS (SELECT *, json_extract(arr, '$[' || pos || ']') AS rec FROM entries),
+itemised AS (
+    SELECT issue_id, issue_key, extract_id, page_no, pos, fetched_at,
+           json_extract_string(rec, '$.id') AS changelog_id,
+           json_extract_string(rec, '$.author.accountId') AS author_account_id,
+           json_extract_string(rec, '$.author.displayName') AS author_name,
+           timezone('UTC', try_strptime(json_extract_string(rec, '$.created'),
+                                        ['%Y-%m-%dT%H:%M:%S.%g%z', '%Y-%m-%dT%H:%M:%S%z'])) AS changed_at,
+           json_extract(rec, '$.items') AS its,
+           unnest(range(CAST(json_array_length(rec, '$.items') AS BIGINT))) AS item_index
+    FROM entry
+    WHERE json_type(rec, '$.items') = 'ARRAY' AND json_extract_string(rec, '$.id') IS NOT NULL
+),
+items AS (
+    SELECT issue_id, issue_key, changelog_id, CAST(item_index AS INTEGER) AS item_index,
+           json_extract_string(its, '$[' || item_index || '].field') AS field_name,
+           json_extract_string(its, '$[' || item_index || '].fieldtype') AS field_type,
+           json_extract_string(its, '$[' || item_index || '].from') AS from_value,
+           json_extract_string(its, '$[' || item_index || '].fromString') AS from_string,
+           json_extract_string(its, '$[' || item_index || '].to') AS to_value,
+           json_extract_string(its, '$[' || item_index || '].toString') AS to_string,
+           author_account_id, author_name, changed_at, fetched_at, extract_id, page_no, pos
+    FROM itemised
+)
+"""
+
+# Reference SQL: the first landing of each status item (field 'status', non-null to).
+ISSUE_STATUS_HISTORY_SQL = CHANGELOG_ITEMS_SQL + """
+SELECT issue_id, issue_key, changelog_id, item_index, from_value AS from_status_id, to_value AS to_status_id,
+       author_account_id, author_name, changed_at
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY issue_id, changelog_id, item_index ORDER BY fetched_at, extract_id, page_no, pos
+    ) AS landing
+    FROM items WHERE field_name = 'status' AND to_value IS NOT NULL
+) WHERE landing = 1
+"""
+
+# Reference SQL: the first landing of each other changelog item (field not 'status').
+ISSUE_CHANGELOG_SQL = CHANGELOG_ITEMS_SQL + """
+SELECT issue_id, issue_key, changelog_id, item_index, field_name, field_type, from_value, from_string,
+       to_value, to_string, author_account_id, author_name, changed_at
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY issue_id, changelog_id, item_index ORDER BY fetched_at, extract_id, page_no, pos
+    ) AS landing
+    FROM items WHERE field_name IS DISTINCT FROM 'status'
+) WHERE landing = 1
+"""
+
+
 def comment_landings(t: Tracker) -> DataFrame:
     r = F.col("rec")
     return t.child_records("comments").select(
