@@ -55,6 +55,8 @@ def test_scans_and_quarantine_match_reference_sql(spark, sf):
         "issue_changelog": children.ISSUE_CHANGELOG_SQL,
         "issue_status_history": children.ISSUE_STATUS_HISTORY_SQL,
         "status_transition_counts": analytics.STATUS_TRANSITION_COUNTS_SQL,
+        "attach_children": children.ATTACH_CHILDREN_SQL,
+        "issue_remote_links": children.ISSUE_REMOTE_LINKS_SQL,
     }
     for name, sql in {**pages.REFERENCE_SQL, **issue_sql}.items():
         expect = sorted((tuple(r) for r in con.execute(sql).fetchall()), key=repr)

@@ -90,7 +90,7 @@ def issue_status_history(t: Tracker) -> DataFrame:
 # changelog entries of usable pages, stamped with the issue id of the same
 # run's issue object with the page's key (the newest such object when a run
 # repeats a key), one row per item with every landing kept.
-CHANGELOG_ITEMS_SQL = ISSUE_VERSIONS_SQL + """,
+RUN_KEYS_SQL = ISSUE_VERSIONS_SQL + """,
 run_keys AS (
     SELECT extract_id, issue_key, issue_id FROM (
         SELECT extract_id, issue_key, issue_id, row_number() OVER (
@@ -98,19 +98,33 @@ run_keys AS (
         ) AS pick
         FROM versions
     ) WHERE pick = 1
-),
+)"""
+
+
+def child_entries_sql(resource: str, array_path: str) -> str:
+    """Reference SQL: CTE ``entry`` with one row per record of usable ``resource`` child pages.
+
+    ``array_path`` is where the body keeps its record array (``$`` for a bare
+    array).  Records carry the issue id of the same run's issue with the page's
+    key; pages of keys the run did not select are dropped.
+    """
+    return RUN_KEYS_SQL + f""",
 child AS (
     SELECT DISTINCT extract_id, issue_key, page_no, fetched_at, body
     FROM issue_child_pages
-    WHERE resource = 'changelog' AND http_status = 200 AND json_valid(body)
-      AND json_type(body, '$.values') = 'ARRAY'
+    WHERE resource = '{resource}' AND http_status = 200 AND json_valid(body)
+      AND json_type(body, '{array_path}') = 'ARRAY'
 ),
 entries AS (
-    SELECT k.issue_id, c.issue_key, c.extract_id, c.page_no, c.fetched_at, json_extract(c.body, '$.values') AS arr,
-           unnest(range(CAST(json_array_length(c.body, '$.values') AS BIGINT))) AS pos
+    SELECT k.issue_id, c.issue_key, c.extract_id, c.page_no, c.fetched_at,
+           json_extract(c.body, '{array_path}') AS arr,
+           unnest(range(CAST(json_array_length(c.body, '{array_path}') AS BIGINT))) AS pos
     FROM child c JOIN run_keys k USING (extract_id, issue_key)
 ),
-entry AS (SELECT *, json_extract(arr, '$[' || pos || ']') AS rec FROM entries),
+entry AS (SELECT *, json_extract(arr, '$[' || pos || ']') AS rec FROM entries)"""
+
+
+CHANGELOG_ITEMS_SQL = child_entries_sql("changelog", "$.values") + """,
 itemised AS (
     SELECT issue_id, issue_key, extract_id, page_no, pos, fetched_at,
            json_extract_string(rec, '$.id') AS changelog_id,
@@ -224,6 +238,23 @@ def issue_remote_links(t: Tracker) -> DataFrame:
     return out.select("issue_id", "issue_key", "remote_link_id", "relationship", "title", "url", "global_id")
 
 
+# Reference SQL: the first landing of each remote link.
+ISSUE_REMOTE_LINKS_SQL = child_entries_sql("remote_links", "$") + """
+SELECT issue_id, issue_key, remote_link_id, relationship, title, url, global_id FROM (
+    SELECT issue_id, issue_key,
+           json_extract_string(rec, '$.id') AS remote_link_id,
+           json_extract_string(rec, '$.relationship') AS relationship,
+           json_extract_string(rec, '$.object.title') AS title,
+           json_extract_string(rec, '$.object.url') AS url,
+           json_extract_string(rec, '$.globalId') AS global_id,
+           row_number() OVER (
+               PARTITION BY issue_id, json_extract_string(rec, '$.id') ORDER BY fetched_at, extract_id, page_no, pos
+           ) AS landing
+    FROM entry WHERE json_extract_string(rec, '$.id') IS NOT NULL
+) WHERE landing = 1
+"""
+
+
 def attach_children(t: Tracker) -> DataFrame:
     """One row per distinct usable child page with the issue id it belongs to, if the run selected it."""
     pages = t.children.select("extract_id", "resource", "issue_key", "page_no").distinct()
@@ -234,6 +265,23 @@ def attach_children(t: Tracker) -> DataFrame:
     )
 
 
+# Reference SQL: every distinct usable child page with its run's issue id, if any.
+ATTACH_CHILDREN_SQL = RUN_KEYS_SQL + """,
+child AS (
+    SELECT DISTINCT extract_id, resource, issue_key, page_no
+    FROM issue_child_pages
+    WHERE http_status = 200 AND json_valid(body) AND (CASE
+            WHEN resource = 'changelog' THEN json_type(body, '$.values')
+            WHEN resource = 'comments' THEN json_type(body, '$.comments')
+            WHEN resource = 'worklogs' THEN json_type(body, '$.worklogs')
+            WHEN resource = 'remote_links' THEN json_type(body)
+          END) = 'ARRAY'
+)
+SELECT c.extract_id, c.resource, c.issue_key, c.page_no, k.issue_id, k.issue_id IS NOT NULL AS matched
+FROM child c LEFT JOIN run_keys k USING (extract_id, issue_key)
+"""
+
+
 # ------------------------------------------------------------- catalogues
 def _newest_per_run(catalogs: DataFrame, resource: str) -> DataFrame:
     """Records of each run's newest usable response of one catalogue resource."""

@@ -195,7 +195,30 @@ FROM latest l
 JOIN (SELECT issue_id, count(DISTINCT extract_id) AS versions FROM versions GROUP BY issue_id) c USING (issue_id)
 """
 
+SCAN_ISSUES_SQL = """
+WITH landed AS (
+    SELECT extract_id, page_no, fetched_at, body,
+           row_number() OVER (PARTITION BY extract_id, page_no ORDER BY fetched_at, landed_at) AS landing
+    FROM search_pages
+    WHERE http_status = 200 AND json_valid(body) AND json_type(body, '$.issues') = 'ARRAY'
+),
+objects AS (
+    SELECT extract_id, page_no, fetched_at, json_extract(body, '$.issues') AS arr,
+           unnest(range(CAST(json_array_length(body, '$.issues') AS BIGINT))) AS pos
+    FROM landed WHERE landing = 1
+),
+e AS (SELECT *, json_extract(arr, '$[' || pos || ']') AS rec FROM objects)
+SELECT extract_id, page_no, CAST(pos AS INTEGER) AS pos,
+       TRY_CAST(json_extract_string(rec, '$.id') AS BIGINT) AS issue_id,
+       json_extract_string(rec, '$.key') AS issue_key,
+       timezone('UTC', try_strptime(json_extract_string(rec, '$.fields.updated'),
+                                    ['%Y-%m-%dT%H:%M:%S.%g%z', '%Y-%m-%dT%H:%M:%S%z'])) AS updated,
+       fetched_at
+FROM e
+"""
+
 REFERENCE_SQL = {
+    "scan_issues": SCAN_ISSUES_SQL,
     "latest_issue_version": LATEST_ISSUE_VERSION_SQL,
     "scan_fields": SCAN_FIELDS_SQL,
     "scan_statuses": SCAN_STATUSES_SQL,
