@@ -57,6 +57,8 @@ def test_scans_and_quarantine_match_reference_sql(spark, sf):
         "status_transition_counts": analytics.STATUS_TRANSITION_COUNTS_SQL,
         "attach_children": children.ATTACH_CHILDREN_SQL,
         "issue_remote_links": children.ISSUE_REMOTE_LINKS_SQL,
+        "changelog_field_churn": analytics.CHANGELOG_FIELD_CHURN_SQL,
+        "worklog_hours_weekly": analytics.WORKLOG_HOURS_WEEKLY_SQL,
     }
     for name, sql in {**pages.REFERENCE_SQL, **issue_sql}.items():
         expect = sorted((tuple(r) for r in con.execute(sql).fetchall()), key=repr)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.times import days_between, seconds_between
 from tracklake.operators.graph import connected_components, root_ancestor
-from tracklake.plans.children import ISSUE_STATUS_HISTORY_SQL
+from tracklake.plans.children import ISSUE_CHANGELOG_SQL, ISSUE_STATUS_HISTORY_SQL, WORKLOGS_SQL
 
 
 def status_dwell_times(history: DataFrame) -> DataFrame:
@@ -118,6 +118,21 @@ FROM ({ISSUE_STATUS_HISTORY_SQL}) history
 GROUP BY from_status_id, to_status_id
 """
 
+CHANGELOG_FIELD_CHURN_SQL = f"""
+SELECT field_name, CAST(date_trunc('month', changed_at) AS DATE) AS month, count(*) AS changes,
+       count(DISTINCT issue_id) AS issues, count(DISTINCT author_account_id) AS authors
+FROM ({ISSUE_CHANGELOG_SQL}) changelog
+GROUP BY ALL
+"""
+
+WORKLOG_HOURS_WEEKLY_SQL = f"""
+SELECT author_account_id, CAST(date_trunc('week', started_at) AS DATE) AS week_start, count(*) AS worklogs,
+       sum(time_spent_seconds) / 3600.0 AS hours
+FROM ({WORKLOGS_SQL}) worklogs
+WHERE started_at IS NOT NULL
+GROUP BY ALL
+"""
+
 
 def estimate_accuracy(issues: DataFrame) -> DataFrame:
     rows = issues.filter((F.col("original_estimate_seconds") > 0) & F.col("time_spent_seconds").isNotNull())

@@ -212,6 +212,24 @@ def worklog_landings(t: Tracker) -> DataFrame:
     ).filter(F.col("worklog_id").isNotNull())
 
 
+# Reference SQL: the first landing of each worklog (rich-text comments left out).
+WORKLOGS_SQL = child_entries_sql("worklogs", "$.worklogs") + """
+SELECT issue_id, issue_key, worklog_id, author_account_id, author_name, time_spent_seconds, started_at FROM (
+    SELECT issue_id, issue_key,
+           json_extract_string(rec, '$.id') AS worklog_id,
+           json_extract_string(rec, '$.author.accountId') AS author_account_id,
+           json_extract_string(rec, '$.author.displayName') AS author_name,
+           TRY_CAST(json_extract(rec, '$.timeSpentSeconds') AS INTEGER) AS time_spent_seconds,
+           timezone('UTC', try_strptime(json_extract_string(rec, '$.started'),
+                                        ['%Y-%m-%dT%H:%M:%S.%g%z', '%Y-%m-%dT%H:%M:%S%z'])) AS started_at,
+           row_number() OVER (
+               PARTITION BY issue_id, json_extract_string(rec, '$.id') ORDER BY fetched_at, extract_id, page_no, pos
+           ) AS landing
+    FROM entry WHERE json_extract_string(rec, '$.id') IS NOT NULL
+) WHERE landing = 1
+"""
+
+
 def worklogs(t: Tracker) -> DataFrame:
     out = first_per_key(worklog_landings(t), ["issue_id", "worklog_id"], LANDING_ORDER)
     return out.select(
