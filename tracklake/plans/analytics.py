@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tracklake.functions.times import days_between, seconds_between
 from tracklake.operators.graph import connected_components, root_ancestor
 from tracklake.plans.children import ISSUE_CHANGELOG_SQL, ISSUE_STATUS_HISTORY_SQL, WORKLOGS_SQL
+from tracklake.plans.issues import ISSUE_ATTACHMENTS_SQL
+from tracklake.plans.model import ISSUE_VERSIONS_SQL
 
 
 def status_dwell_times(history: DataFrame) -> DataFrame:
@@ -157,6 +159,17 @@ def attachment_volume(attachments: DataFrame, issues: DataFrame) -> DataFrame:
     )
 
 
+# Reference SQL (DuckDB dialect): attachments joined to their issue's current project.
+ATTACHMENT_VOLUME_SQL = f"""
+SELECT l.project_key, a.mime_type, count(*) AS files, CAST(sum(a.size_bytes) AS BIGINT) AS total_bytes
+FROM ({ISSUE_ATTACHMENTS_SQL}) a
+JOIN ({ISSUE_VERSIONS_SQL}
+      SELECT issue_id, json_extract_string(rec, '$.fields.project.key') AS project_key FROM latest) l
+  USING (issue_id)
+GROUP BY ALL
+"""
+
+
 def approx_distinct_authors(changelog: DataFrame, issues: DataFrame, rsd: float = 0.01) -> DataFrame:
     c = changelog.join(issues.select("issue_id", "project_key"), "issue_id")
     return c.groupBy("project_key").agg(F.approx_count_distinct("author_account_id", rsd).cast("double").alias("approx_authors"))

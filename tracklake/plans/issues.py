@@ -462,6 +462,66 @@ def issue_attachments(t: Tracker) -> DataFrame:
     )
 
 
+def _elements_sql(path: str) -> str:
+    """Reference SQL: CTE ``elems`` with every element ``e`` of ``fields.<path>`` in every issue version."""
+    return ISSUE_VERSIONS_SQL + f""",
+arrays AS (
+    SELECT issue_id, issue_key, fetched_at, extract_id, page_no, pos, json_extract(rec, '$.fields.{path}') AS arr,
+           unnest(range(CAST(json_array_length(rec, '$.fields.{path}') AS BIGINT))) AS apos
+    FROM versions WHERE json_type(rec, '$.fields.{path}') = 'ARRAY'
+),
+elems AS (SELECT *, json_extract(arr, '$[' || apos || ']') AS e FROM arrays)"""
+
+
+def _present_sql(x: str) -> str:
+    return f"coalesce(json_type({x}), 'NULL') <> 'NULL'"
+
+
+# Reference SQL (DuckDB dialect): the first landing of each issue link.
+ISSUE_LINKS_SQL = _elements_sql("issuelinks") + f""",
+shaped AS (
+    SELECT issue_id, issue_key, json_extract_string(e, '$.id') AS link_id,
+           json_extract_string(e, '$.type.name') AS link_type,
+           CASE WHEN {_present_sql("json_extract(e, '$.outwardIssue')")} THEN 'outward'
+                WHEN {_present_sql("json_extract(e, '$.inwardIssue')")} THEN 'inward' END AS direction,
+           CASE WHEN {_present_sql("json_extract(e, '$.outwardIssue')")} THEN json_extract(e, '$.outwardIssue')
+                ELSE json_extract(e, '$.inwardIssue') END AS other,
+           fetched_at, extract_id, page_no, pos, apos
+    FROM elems
+)
+SELECT issue_id, issue_key, link_id, link_type, direction,
+       {sql_json_id("json_extract(other, '$.id')")} AS linked_issue_id,
+       json_extract_string(other, '$.key') AS linked_issue_key
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY issue_id, link_id ORDER BY fetched_at, extract_id, page_no, pos, apos
+    ) AS landing
+    FROM shaped WHERE direction IS NOT NULL AND link_id IS NOT NULL
+) WHERE landing = 1
+"""
+
+# Reference SQL (DuckDB dialect): the first landing of each attachment.
+ISSUE_ATTACHMENTS_SQL = _elements_sql("attachment") + """
+SELECT attachment_id, issue_id, issue_key, filename, size_bytes, mime_type, author_account_id, author_name,
+       attachment_created, content_url
+FROM (
+    SELECT json_extract_string(e, '$.id') AS attachment_id, issue_id, issue_key,
+           json_extract_string(e, '$.filename') AS filename,
+           TRY_CAST(json_extract(e, '$.size') AS BIGINT) AS size_bytes,
+           json_extract_string(e, '$.mimeType') AS mime_type,
+           json_extract_string(e, '$.author.accountId') AS author_account_id,
+           json_extract_string(e, '$.author.displayName') AS author_name,
+           timezone('UTC', try_strptime(json_extract_string(e, '$.created'),
+                                        ['%Y-%m-%dT%H:%M:%S.%g%z', '%Y-%m-%dT%H:%M:%S%z'])) AS attachment_created,
+           json_extract_string(e, '$.content') AS content_url,
+           row_number() OVER (
+               PARTITION BY issue_id, json_extract_string(e, '$.id') ORDER BY fetched_at, extract_id, page_no, pos, apos
+           ) AS landing
+    FROM elems WHERE json_extract_string(e, '$.id') IS NOT NULL
+) WHERE landing = 1
+"""
+
+
 __all__ = [
     "issues", "custom_fields_blob", "custom_field_values", "issue_labels", "issue_fix_versions",
     "issue_components", "issue_sprints", "issue_team", "issue_hierarchy", "issue_purchase_orders",
