@@ -25,7 +25,15 @@ from tracklake.functions.json_values import (
     vtype,
 )
 from tracklake.functions.times import local_date, utc_timestamp
-from tracklake.plans.model import ISSUE_VERSIONS_SQL, LANDING_ORDER, sql_json_id, Tracker, first_per_key, latest_per_key
+from tracklake.plans.model import (
+    ISSUE_VERSIONS_SQL,
+    LANDING_ORDER,
+    Tracker,
+    first_per_key,
+    latest_per_key,
+    sql_json_id,
+    sql_json_id_text,
+)
 
 CUSTOM_PREFIX = "customfield_"
 
@@ -252,6 +260,34 @@ def issue_team(t: Tracker) -> DataFrame:
     return team_rows(t.latest, t.field_catalog.first_id("Team"))
 
 
+# Reference SQL (DuckDB dialect) over ``search_pages`` and ``catalog_pages``: the
+# Team field is the first field named 'Team' in the newest usable fields response.
+ISSUE_TEAM_SQL = ISSUE_VERSIONS_SQL + f""",
+newest_fields AS (
+    SELECT body FROM catalog_pages
+    WHERE resource = 'fields' AND http_status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'
+    ORDER BY fetched_at DESC, extract_id DESC LIMIT 1
+),
+team_field AS (
+    SELECT field_id FROM (
+        SELECT i, json_extract_string(body, '$[' || i || '].id') AS field_id,
+               json_extract_string(body, '$[' || i || '].name') AS field_name
+        FROM (SELECT body, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS i FROM newest_fields)
+    ) WHERE field_name = 'Team' AND field_id IS NOT NULL
+    ORDER BY i LIMIT 1
+),
+team AS (
+    SELECT issue_id, issue_key, json_extract(rec, '$.fields.' || (SELECT field_id FROM team_field)) AS v
+    FROM latest
+)
+SELECT issue_id, issue_key, team_id, team_name FROM (
+    SELECT issue_id, issue_key, {sql_json_id_text("json_extract(v, '$.id')")} AS team_id,
+           json_extract_string(v, '$.name') AS team_name
+    FROM team
+) WHERE team_id IS NOT NULL
+"""
+
+
 def hierarchy_rows(versions: DataFrame) -> DataFrame:
     i = F.col("issue")
     subtask = F.try_variant_get(i, "$.fields.issuetype.subtask", "boolean")

@@ -164,10 +164,16 @@ latest AS (
 """
 
 
-def sql_json_id(x: str) -> str:
-    """DuckDB expression for a JSON id as BIGINT: NULL when missing, null, numeric 0, '' or boolean."""
+def sql_json_id_text(x: str) -> str:
+    """DuckDB expression for a JSON id as text: NULL when missing, null, numeric 0, '' or false; true is 'True'."""
     return (
         f"CASE WHEN json_type({x}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND CAST({x} AS DOUBLE) = 0 THEN NULL "
-        f"WHEN json_type({x}) = 'BOOLEAN' THEN NULL "
-        f"ELSE TRY_CAST(json_extract_string({x}, '$') AS BIGINT) END"
+        f"WHEN json_type({x}) = 'BOOLEAN' THEN CASE WHEN CAST({x} AS BOOLEAN) THEN 'True' END "
+        f"WHEN json_type({x}) = 'VARCHAR' AND json_extract_string({x}, '$') = '' THEN NULL "
+        f"ELSE json_extract_string({x}, '$') END"
     )
+
+
+def sql_json_id(x: str) -> str:
+    """DuckDB expression for a JSON id as BIGINT (NULL where the text form is NULL or not a number)."""
+    return f"TRY_CAST({sql_json_id_text(x)} AS BIGINT)"
