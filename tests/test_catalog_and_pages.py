@@ -35,6 +35,11 @@ def test_sync_counts_issues_and_comments(landed):
     assert got == expect
 
 
+def _rounded(row) -> tuple:
+    """A result row with floats rounded, as sums in another order differ in the last bits."""
+    return tuple(round(x, 9) if isinstance(x, float) else x for x in row)
+
+
 @pytest.mark.parametrize("sf", ["odd", "sf0.01"])
 def test_scans_and_quarantine_match_reference_sql(spark, sf):
     import duckdb
@@ -63,9 +68,10 @@ def test_scans_and_quarantine_match_reference_sql(spark, sf):
         "issue_links": issues.ISSUE_LINKS_SQL,
         "issue_attachments": issues.ISSUE_ATTACHMENTS_SQL,
         "attachment_volume": analytics.ATTACHMENT_VOLUME_SQL,
+        "cycle_time_by_project": analytics.CYCLE_TIME_BY_PROJECT_SQL,
     }
     for name, sql in {**pages.REFERENCE_SQL, **issue_sql}.items():
-        expect = sorted((tuple(r) for r in con.execute(sql).fetchall()), key=repr)
-        got = sorted((tuple(r) for r in getattr(jobs, name)(spark, root).collect()), key=repr)
+        expect = sorted((_rounded(r) for r in con.execute(sql).fetchall()), key=repr)
+        got = sorted((_rounded(r) for r in getattr(jobs, name)(spark, root).collect()), key=repr)
         assert got == expect, name
     con.close()

@@ -65,6 +65,24 @@ def cycle_time_by_project(issues: DataFrame) -> DataFrame:
     )
 
 
+# Reference SQL (DuckDB dialect): resolved issues and mean cycle days per current project.
+CYCLE_TIME_BY_PROJECT_SQL = f"""
+WITH hub AS (
+    SELECT * FROM ({ISSUE_VERSIONS_SQL}
+        SELECT json_extract_string(rec, '$.fields.project.key') AS project_key,
+               timezone('UTC', try_strptime(json_extract_string(rec, '$.fields.created'),
+                                            ['%Y-%m-%dT%H:%M:%S.%g%z', '%Y-%m-%dT%H:%M:%S%z'])) AS created,
+               timezone('UTC', try_strptime(json_extract_string(rec, '$.fields.resolutiondate'),
+                                            ['%Y-%m-%dT%H:%M:%S.%g%z', '%Y-%m-%dT%H:%M:%S%z'])) AS resolved
+        FROM latest)
+)
+SELECT project_key, count(*) AS resolved_issues,
+       avg((epoch_us(resolved) - epoch_us(created)) / 1000000.0 / 86400.0) AS mean_cycle_days
+FROM hub WHERE created IS NOT NULL AND resolved IS NOT NULL
+GROUP BY project_key
+"""
+
+
 def approx_cycle_time_quantiles(issues: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per project, approximate p50 and p90 of cycle days (rank error at most 1/accuracy)."""
     done = issues.filter(F.col("created").isNotNull() & F.col("resolutiondate").isNotNull())
