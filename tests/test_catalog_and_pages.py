@@ -69,6 +69,7 @@ def test_scans_and_quarantine_match_reference_sql(spark, sf):
         "issue_attachments": issues.ISSUE_ATTACHMENTS_SQL,
         "attachment_volume": analytics.ATTACHMENT_VOLUME_SQL,
         "cycle_time_by_project": analytics.CYCLE_TIME_BY_PROJECT_SQL,
+        "sync_counts": sync.SYNC_COUNTS_SQL,
     }
     for name, sql in {**pages.REFERENCE_SQL, **issue_sql}.items():
         expect = sorted((_rounded(r) for r in con.execute(sql).fetchall()), key=repr)

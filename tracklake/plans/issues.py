@@ -513,8 +513,8 @@ def _present_sql(x: str) -> str:
     return f"coalesce(json_type({x}), 'NULL') <> 'NULL'"
 
 
-# Reference SQL (DuckDB dialect): the first landing of each issue link.
-ISSUE_LINKS_SQL = _elements_sql("issuelinks") + f""",
+# Reference SQL (DuckDB dialect): CTE ``shaped`` with every landing of an issue link.
+ISSUE_LINK_LANDINGS_SQL = _elements_sql("issuelinks") + f""",
 shaped AS (
     SELECT issue_id, issue_key, json_extract_string(e, '$.id') AS link_id,
            json_extract_string(e, '$.type.name') AS link_type,
@@ -524,7 +524,10 @@ shaped AS (
                 ELSE json_extract(e, '$.inwardIssue') END AS other,
            fetched_at, extract_id, page_no, pos, apos
     FROM elems
-)
+)"""
+
+# Reference SQL (DuckDB dialect): the first landing of each issue link.
+ISSUE_LINKS_SQL = ISSUE_LINK_LANDINGS_SQL + f"""
 SELECT issue_id, issue_key, link_id, link_type, direction,
        {sql_json_id("json_extract(other, '$.id')")} AS linked_issue_id,
        json_extract_string(other, '$.key') AS linked_issue_key
@@ -536,8 +539,13 @@ FROM (
 ) WHERE landing = 1
 """
 
+def attachment_elements_sql() -> str:
+    """Reference SQL: CTE ``elems`` with every landing of an attachment."""
+    return _elements_sql("attachment")
+
+
 # Reference SQL (DuckDB dialect): the first landing of each attachment.
-ISSUE_ATTACHMENTS_SQL = _elements_sql("attachment") + """
+ISSUE_ATTACHMENTS_SQL = attachment_elements_sql() + """
 SELECT attachment_id, issue_id, issue_key, filename, size_bytes, mime_type, author_account_id, author_name,
        attachment_created, content_url
 FROM (

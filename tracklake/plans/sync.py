@@ -29,7 +29,7 @@ from tracklake.operators.writes import (
     upsert,
 )
 from tracklake.plans import children, issues
-from tracklake.plans.model import Tracker, latest_per_key, run_order
+from tracklake.plans.model import ISSUE_VERSIONS_SQL, Tracker, latest_per_key, run_order
 from tracklake.plans.runlog import RunLog
 from tracklake.tables import INSERT, INSERT_TABLES, REPLACE, SYNC_ORDER, TABLES, UPSERT
 
@@ -251,6 +251,77 @@ def sync_counts(t: Tracker) -> DataFrame:
     )
 
 
+# Reference SQL (DuckDB dialect) over the three landed tables: every landing's
+# keys per insert-if-absent table, credited to the first run (by its earliest
+# usable fetch) that carried them.
+_USABLE_CHILD = """(CASE
+        WHEN resource = 'changelog' THEN json_type(body, '$.values')
+        WHEN resource = 'comments' THEN json_type(body, '$.comments')
+        WHEN resource = 'worklogs' THEN json_type(body, '$.worklogs')
+        WHEN resource = 'remote_links' THEN json_type(body)
+    END) = 'ARRAY'"""
+_USABLE_CATALOG = """(CASE
+        WHEN resource = 'projects' THEN json_type(body, '$.values')
+        WHEN resource IN ('statuses', 'fields') THEN json_type(body)
+    END) = 'ARRAY'"""
+_KEY_LANDINGS_SQL = {
+    "issue_changelog": children.CHANGELOG_ITEMS_SQL + """
+        SELECT extract_id, [CAST(issue_id AS VARCHAR), changelog_id, CAST(item_index AS VARCHAR)] AS k
+        FROM items WHERE field_name IS DISTINCT FROM 'status'""",
+    "issue_status_history": children.CHANGELOG_ITEMS_SQL + """
+        SELECT extract_id, [CAST(issue_id AS VARCHAR), changelog_id, CAST(item_index AS VARCHAR)] AS k
+        FROM items WHERE field_name = 'status' AND to_value IS NOT NULL""",
+    "worklogs": children.child_entries_sql("worklogs", "$.worklogs") + """
+        SELECT extract_id, [CAST(issue_id AS VARCHAR), json_extract_string(rec, '$.id')] AS k
+        FROM entry WHERE json_extract_string(rec, '$.id') IS NOT NULL""",
+    "comments": children.child_entries_sql("comments", "$.comments") + """
+        SELECT extract_id, [CAST(issue_id AS VARCHAR), json_extract_string(rec, '$.id')] AS k
+        FROM entry WHERE json_extract_string(rec, '$.id') IS NOT NULL""",
+    "issue_links": issues.ISSUE_LINK_LANDINGS_SQL + """
+        SELECT extract_id, [CAST(issue_id AS VARCHAR), link_id] AS k
+        FROM shaped WHERE direction IS NOT NULL AND link_id IS NOT NULL""",
+    "issue_remote_links": children.child_entries_sql("remote_links", "$") + """
+        SELECT extract_id, [CAST(issue_id AS VARCHAR), json_extract_string(rec, '$.id')] AS k
+        FROM entry WHERE json_extract_string(rec, '$.id') IS NOT NULL""",
+    "issue_attachments": issues.attachment_elements_sql() + """
+        SELECT extract_id, [CAST(issue_id AS VARCHAR), json_extract_string(e, '$.id')] AS k
+        FROM elems WHERE json_extract_string(e, '$.id') IS NOT NULL""",
+}
+SYNC_COUNTS_SQL = f"""
+WITH good AS (
+    SELECT extract_id, fetched_at FROM search_pages
+    WHERE http_status = 200 AND json_valid(body) AND json_type(body, '$.issues') = 'ARRAY'
+    UNION ALL
+    SELECT extract_id, fetched_at FROM issue_child_pages
+    WHERE http_status = 200 AND json_valid(body) AND {_USABLE_CHILD}
+    UNION ALL
+    SELECT extract_id, fetched_at FROM catalog_pages
+    WHERE http_status = 200 AND json_valid(body) AND {_USABLE_CATALOG}
+),
+runs AS (SELECT extract_id, min(fetched_at) AS run_start FROM good GROUP BY extract_id),
+landed AS (
+    {" UNION ALL ".join(f"SELECT '{name}' AS table_name, * FROM ({sql})" for name, sql in _KEY_LANDINGS_SQL.items())}
+),
+firsts AS (
+    SELECT table_name, extract_id FROM (
+        SELECT l.table_name, l.extract_id,
+               row_number() OVER (PARTITION BY l.table_name, l.k ORDER BY r.run_start, l.extract_id) AS nth
+        FROM landed l JOIN runs r USING (extract_id)
+    ) WHERE nth = 1
+),
+counts AS (
+    SELECT extract_id, table_name, count(*) AS row_count FROM firsts GROUP BY ALL
+    UNION ALL
+    SELECT extract_id, 'issues', count(DISTINCT issue_id) FROM ({ISSUE_VERSIONS_SQL} SELECT * FROM versions) GROUP BY ALL
+),
+grid AS (
+    SELECT extract_id, unnest(['issues', {", ".join(f"'{n}'" for n in _KEY_LANDINGS_SQL)}]) AS table_name FROM runs
+)
+SELECT g.extract_id, g.table_name, CAST(coalesce(c.row_count, 0) AS BIGINT) AS row_count
+FROM grid g LEFT JOIN counts c USING (extract_id, table_name)
+"""
+
+
 def overlap_replay(t: Tracker) -> DataFrame:
     """Issue versions a replay in run order skips because a newer version was already stored."""
     from pyspark.sql import Window
