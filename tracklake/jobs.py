@@ -20,7 +20,7 @@ from tracklake.plans.model import Tracker
 from tracklake.plans.runlog import RunLog
 from tracklake.session import configure, scratch_root
 from tracklake.sources.landing import Landing
-from tracklake.tables import SYNC_ORDER
+from tracklake.tables import REFERENCES, SYNC_ORDER
 
 AS_OF = "2026-07-01 00:00:00"
 
@@ -178,7 +178,9 @@ def _built(spark, root) -> dict[str, DataFrame]:
 
 
 def check_unique(spark, root): return audits.check_unique(_built(spark, root))
-def check_references(spark, root): return audits.check_references(_built(spark, root))
+def check_references(spark, root):
+    needed = {name for child, _, parent, _ in REFERENCES for name in (child, parent)}
+    return audits.check_references(sync.build_tables(_t(spark, root), needed))
 def check_columns(spark, root): return audits.check_columns(_built(spark, root))
 
 

@@ -76,8 +76,10 @@ LANDINGS: dict[str, Builder] = {
 PIPELINE = "tracker_sync"
 
 
-def build_tables(t: Tracker) -> dict[str, DataFrame]:
-    return {name: conform(TABLE_BUILDERS[name](t), TABLES[name]) for name in SYNC_ORDER}
+def build_tables(t: Tracker, names=None) -> dict[str, DataFrame]:
+    """The batch tables (all of them, or just ``names``) projected onto their declared columns."""
+    wanted = SYNC_ORDER if names is None else [n for n in SYNC_ORDER if n in set(names)]
+    return {name: conform(TABLE_BUILDERS[name](t), TABLES[name]) for name in wanted}
 
 
 class DuplicateKeys(RuntimeError):
