@@ -65,6 +65,8 @@ def test_scans_and_quarantine_match_reference_sql(spark, sf):
         "changelog_field_churn": analytics.CHANGELOG_FIELD_CHURN_SQL,
         "worklog_hours_weekly": analytics.WORKLOG_HOURS_WEEKLY_SQL,
         "issue_team": issues.ISSUE_TEAM_SQL,
+        "project": issues.PROJECT_SQL,
+        "components": issues.COMPONENTS_SQL,
         "issue_links": issues.ISSUE_LINKS_SQL,
         "issue_attachments": issues.ISSUE_ATTACHMENTS_SQL,
         "attachment_volume": analytics.ATTACHMENT_VOLUME_SQL,

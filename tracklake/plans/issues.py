@@ -502,7 +502,8 @@ def _elements_sql(path: str) -> str:
     """Reference SQL: CTE ``elems`` with every element ``e`` of ``fields.<path>`` in every issue version."""
     return ISSUE_VERSIONS_SQL + f""",
 arrays AS (
-    SELECT issue_id, issue_key, fetched_at, extract_id, page_no, pos, json_extract(rec, '$.fields.{path}') AS arr,
+    SELECT issue_id, issue_key, updated, rec, fetched_at, extract_id, page_no, pos,
+           json_extract(rec, '$.fields.{path}') AS arr,
            unnest(range(CAST(json_array_length(rec, '$.fields.{path}') AS BIGINT))) AS apos
     FROM versions WHERE json_type(rec, '$.fields.{path}') = 'ARRAY'
 ),
@@ -566,6 +567,41 @@ FROM (
 """
 
 
+
+# Reference SQL (DuckDB dialect) for the payload dimensions: for each key the
+# sighting ranked highest by SIGHTING_ORDER above wins.
+_SIGHTING_RANK = "updated DESC NULLS LAST, issue_id DESC, apos DESC, fetched_at DESC, extract_id DESC"
+
+PROJECT_SQL = ISSUE_VERSIONS_SQL + f""",
+sightings AS (
+    SELECT {sql_json_id("json_extract(rec, '$.fields.project.id')")} AS project_id,
+           json_extract_string(rec, '$.fields.project.key') AS project_key,
+           json_extract_string(rec, '$.fields.project.name') AS project_name,
+           json_extract_string(rec, '$.fields.project.projectTypeKey') AS project_type_key,
+           updated, issue_id, 0 AS apos, fetched_at, extract_id
+    FROM versions
+)
+SELECT project_id, project_key, project_name, project_type_key FROM (
+    SELECT *, row_number() OVER (PARTITION BY project_id ORDER BY {_SIGHTING_RANK}) AS pick
+    FROM sightings WHERE project_id IS NOT NULL
+) WHERE pick = 1
+"""
+
+COMPONENTS_SQL = _elements_sql("components") + f""",
+sightings AS (
+    SELECT {sql_json_id("json_extract(e, '$.id')")} AS component_id,
+           json_extract_string(e, '$.name') AS component_name,
+           {sql_json_id("json_extract(rec, '$.fields.project.id')")} AS project_id,
+           updated, issue_id, apos, fetched_at, extract_id
+    FROM elems
+)
+SELECT component_id, component_name, project_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY component_id ORDER BY {_SIGHTING_RANK}) AS pick
+    FROM sightings WHERE component_id IS NOT NULL
+) WHERE pick = 1
+"""
+
+
 __all__ = [
     "issues", "custom_fields_blob", "custom_field_values", "issue_labels", "issue_fix_versions",
     "issue_components", "issue_sprints", "issue_team", "issue_hierarchy", "issue_purchase_orders",
