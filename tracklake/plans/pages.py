@@ -157,7 +157,7 @@ WITH pages AS (
     SELECT 'catalog_pages', extract_id, resource, NULL, page_no, fetched_at, http_status, body
     FROM catalog_pages
 ),
-judged AS (
+classified AS (
     SELECT *,
         CASE
             WHEN http_status IS NULL OR http_status <> 200 THEN 'http_error'
@@ -174,11 +174,11 @@ judged AS (
 ),
 bad AS (
     SELECT DISTINCT table_name, extract_id, resource, issue_key, page_no, fetched_at, http_status, reason
-    FROM judged WHERE reason IS NOT NULL
+    FROM classified WHERE reason IS NOT NULL
 ),
 good AS (
     SELECT table_name, extract_id, resource, issue_key, page_no, max(fetched_at) AS last_good
-    FROM judged WHERE reason IS NULL
+    FROM classified WHERE reason IS NULL
     GROUP BY ALL
 )
 SELECT b.table_name, b.extract_id, b.resource, b.issue_key, b.page_no, b.fetched_at, b.http_status, b.reason,
