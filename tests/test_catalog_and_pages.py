@@ -67,6 +67,7 @@ def test_scans_and_quarantine_match_reference_sql(spark, sf):
         "issue_team": issues.ISSUE_TEAM_SQL,
         "project": issues.PROJECT_SQL,
         "components": issues.COMPONENTS_SQL,
+        "fix_versions": issues.FIX_VERSIONS_SQL,
         "issue_links": issues.ISSUE_LINKS_SQL,
         "issue_attachments": issues.ISSUE_ATTACHMENTS_SQL,
         "attachment_volume": analytics.ATTACHMENT_VOLUME_SQL,

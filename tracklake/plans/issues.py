@@ -601,6 +601,23 @@ SELECT component_id, component_name, project_id FROM (
 ) WHERE pick = 1
 """
 
+FIX_VERSIONS_SQL = _elements_sql("fixVersions") + f""",
+sightings AS (
+    SELECT {sql_json_id("json_extract(e, '$.id')")} AS version_id,
+           json_extract_string(e, '$.name') AS version_name,
+           {sql_json_id("json_extract(rec, '$.fields.project.id')")} AS project_id,
+           CASE WHEN trim(json_extract_string(e, '$.releaseDate')) <> ''
+                THEN TRY_CAST(left(json_extract_string(e, '$.releaseDate'), 10) AS DATE) END AS release_date,
+           TRY_CAST(json_extract(e, '$.released') AS BOOLEAN) AS released,
+           updated, issue_id, apos, fetched_at, extract_id
+    FROM elems
+)
+SELECT version_id, version_name, project_id, release_date, released FROM (
+    SELECT *, row_number() OVER (PARTITION BY version_id ORDER BY {_SIGHTING_RANK}) AS pick
+    FROM sightings WHERE version_id IS NOT NULL
+) WHERE pick = 1
+"""
+
 
 __all__ = [
     "issues", "custom_fields_blob", "custom_field_values", "issue_labels", "issue_fix_versions",
