@@ -618,6 +618,47 @@ SELECT version_id, version_name, project_id, release_date, released FROM (
 ) WHERE pick = 1
 """
 
+SPRINTS_SQL = ISSUE_VERSIONS_SQL + f""",
+newest_fields AS (
+    SELECT body FROM catalog_pages
+    WHERE resource = 'fields' AND http_status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'
+    ORDER BY fetched_at DESC, extract_id DESC LIMIT 1
+),
+sprint_field AS (
+    SELECT field_id FROM (
+        SELECT i, json_extract_string(body, '$[' || i || '].id') AS field_id,
+               json_extract_string(body, '$[' || i || '].name') AS field_name
+        FROM (SELECT body, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS i FROM newest_fields)
+    ) WHERE field_name = 'Sprint' AND field_id IS NOT NULL
+    ORDER BY i LIMIT 1
+),
+arrays AS (
+    SELECT issue_id, updated, fetched_at, extract_id, arr,
+           unnest(range(CAST(json_array_length(arr) AS BIGINT))) AS apos
+    FROM (SELECT *, json_extract(rec, '$.fields.' || (SELECT field_id FROM sprint_field)) AS arr FROM versions)
+    WHERE json_type(arr) = 'ARRAY'
+),
+sightings AS (
+    SELECT {sql_json_id("json_extract(e, '$.id')")} AS sprint_id,
+           json_extract_string(e, '$.name') AS sprint_name,
+           json_extract_string(e, '$.state') AS state,
+           TRY_CAST(json_extract_string(e, '$.boardId') AS BIGINT) AS board_id,
+           timezone('UTC', coalesce(try_strptime(json_extract_string(e, '$.startDate'),
+                                                 ['%Y-%m-%dT%H:%M:%S.%g%z', '%Y-%m-%dT%H:%M:%S%z']),
+                                    TRY_CAST(json_extract_string(e, '$.startDate') AS TIMESTAMPTZ))) AS start_date,
+           timezone('UTC', coalesce(try_strptime(json_extract_string(e, '$.endDate'),
+                                                 ['%Y-%m-%dT%H:%M:%S.%g%z', '%Y-%m-%dT%H:%M:%S%z']),
+                                    TRY_CAST(json_extract_string(e, '$.endDate') AS TIMESTAMPTZ))) AS end_date,
+           json_extract_string(e, '$.goal') AS goal,
+           updated, issue_id, apos, fetched_at, extract_id
+    FROM (SELECT *, json_extract(arr, '$[' || apos || ']') AS e FROM arrays)
+)
+SELECT sprint_id, sprint_name, state, board_id, start_date, end_date, goal FROM (
+    SELECT *, row_number() OVER (PARTITION BY sprint_id ORDER BY {_SIGHTING_RANK}) AS pick
+    FROM sightings WHERE sprint_id IS NOT NULL
+) WHERE pick = 1
+"""
+
 
 __all__ = [
     "issues", "custom_fields_blob", "custom_field_values", "issue_labels", "issue_fix_versions",
