@@ -69,6 +69,7 @@ def test_scans_and_quarantine_match_reference_sql(spark, sf):
         "components": issues.COMPONENTS_SQL,
         "fix_versions": issues.FIX_VERSIONS_SQL,
         "sprints": issues.SPRINTS_SQL,
+        "status_categories": children.STATUS_CATEGORIES_SQL,
         "issue_links": issues.ISSUE_LINKS_SQL,
         "issue_attachments": issues.ISSUE_ATTACHMENTS_SQL,
         "attachment_volume": analytics.ATTACHMENT_VOLUME_SQL,

@@ -323,6 +323,40 @@ def status_categories(t: Tracker) -> DataFrame:
     return out.select("category_id", "category_key", "category_name", "color_name")
 
 
+# Reference SQL (DuckDB dialect) over ``catalog_pages``: categories of each run's
+# newest status list; the latest run (by its earliest usable catalogue fetch)
+# and, within a list, the later position win.
+STATUS_CATEGORIES_SQL = """
+WITH good AS (
+    SELECT DISTINCT extract_id, resource, page_no, fetched_at, body FROM catalog_pages
+    WHERE http_status = 200 AND json_valid(body) AND (CASE
+            WHEN resource = 'projects' THEN json_type(body, '$.values')
+            WHEN resource IN ('statuses', 'fields') THEN json_type(body)
+          END) = 'ARRAY'
+),
+runs AS (SELECT extract_id, min(fetched_at) AS run_start FROM good GROUP BY extract_id),
+lists AS (
+    SELECT extract_id, body FROM good g
+    WHERE resource = 'statuses'
+      AND fetched_at = (SELECT max(fetched_at) FROM good n WHERE n.resource = 'statuses' AND n.extract_id = g.extract_id)
+),
+elements AS (
+    SELECT extract_id, body, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS pos FROM lists
+),
+categories AS (
+    SELECT e.extract_id, r.run_start, e.pos,
+           TRY_CAST(json_extract_string(e.body, '$[' || e.pos || '].statusCategory.id') AS INTEGER) AS category_id,
+           json_extract_string(e.body, '$[' || e.pos || '].statusCategory.key') AS category_key,
+           json_extract_string(e.body, '$[' || e.pos || '].statusCategory.name') AS category_name,
+           json_extract_string(e.body, '$[' || e.pos || '].statusCategory.colorName') AS color_name
+    FROM elements e JOIN runs r USING (extract_id)
+)
+SELECT category_id, category_key, category_name, color_name FROM (
+    SELECT *, row_number() OVER (PARTITION BY category_id ORDER BY run_start DESC, extract_id DESC, pos DESC) AS pick
+    FROM categories WHERE category_id IS NOT NULL
+) WHERE pick = 1
+"""
+
 def ghost_statuses(t: Tracker) -> DataFrame:
     """Per run, status ids in its status history that its live list lacks, with the first name seen."""
     items = status_items(t)
