@@ -4,7 +4,8 @@ Every document of a source is expected in the mix ``target / source size``
 times. The expected copies are summed up along the source's documents, begun at
 a random offset, and a document is emitted once for each whole number that the
 sum crosses with it. Documents are lined up by size, so that the mix takes long
-and short ones in proportion and its words come close to the target.
+and short ones in proportion. Where a few long documents make up much of a
+source, the offset still matters, so a handful of random ones compete.
 
 The line is a distributed sort: each task counts its own stretch of rows, and
 only the counts of the stretches are added up, so a source that holds most rows
@@ -22,6 +23,8 @@ from tracklake.llm.tables import stored
 WEIGHTS = (5, 2, 1)
 #: No source is taken more often than this.
 MOST_COPIES = 3
+#: Evenly spaced offsets from which the one is taken that brings a source's words nearest its target.
+OFFSETS = 32
 
 
 def word_count(text: Column) -> Column:
@@ -73,11 +76,21 @@ def mix_copies(documents: DataFrame, seed: int = 0) -> DataFrame:
     )
 
     each = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    offset = F.pmod(F.xxhash64(F.lit(seed), F.lit("offset"), "source"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     rank = F.col("earlier") + F.col("place") - F.col("first")
-    crossed = F.floor((rank + 1) * F.col("each") + F.col("offset")) - F.floor(rank * F.col("each") + F.col("offset"))
-    return lined.join(begins, F.col("source").eqNullSafe(F.col("s")) & (F.col("stretch") == F.col("t"))).withColumns({"each": each, "offset": offset}).select(
-        "doc_id", "source", "size", "source_size", "target", crossed.alias("copies")
+    ranked = lined.join(begins, F.col("source").eqNullSafe(F.col("s")) & (F.col("stretch") == F.col("t"))).select(
+        "doc_id", "source", "size", "source_size", "target", each.alias("each"), rank.alias("rank")
+    )
+
+    def crossed(offset: Column) -> Column:
+        return F.floor((F.col("rank") + 1) * F.col("each") + offset) - F.floor(F.col("rank") * F.col("each") + offset)
+
+    drawn = F.pmod(F.xxhash64(F.lit(seed), F.lit("offset"), "source"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    offsets = [(drawn + k / OFFSETS) % 1.0 for k in range(OFFSETS)]
+    words = ranked.groupBy("source").agg(F.max("target").alias("aim"), *(F.sum(F.col("size") * crossed(x)).alias(f"words_{k}") for k, x in enumerate(offsets)))
+    nearest = F.array_min(F.array(*(F.struct(F.abs(F.col(f"words_{k}") - F.col("aim")), x.alias("offset")) for k, x in enumerate(offsets))))["offset"]
+    chosen = stored(words.select(F.col("source").alias("s"), nearest.alias("offset")))
+    return ranked.join(chosen, F.col("source").eqNullSafe(F.col("s"))).select(
+        "doc_id", "source", "size", "source_size", "target", crossed(F.col("offset")).alias("copies")
     )
 
 
