@@ -10,10 +10,13 @@ many samples differ, which drops most chance pairs before any set is moved.
 A pair that is left counts only if the full sets confirm it.
 
 Large groups stay cheap. Documents with equal sets are one node from the
-start. Within a bucket every node is first compared with the bucket's smallest
-id alone, which joins nearly all of a large group. Only pairs whose members
-are still in different groups after that are compared one by one, so no link
-that could join two groups is lost and no group is expanded into all its pairs.
+start. Each bucket then has a hub, the member that shares the most buckets with
+others, which in a group of edited copies is the text they were made from. Every
+member is compared with its hubs alone, which joins nearly all of a group.
+Members that are still in different groups after that, although they share a
+hub, are compared with each other inside the join, which gives out confirmed
+links only. So no link that could join two groups is lost, and no group is
+expanded into all its pairs.
 """
 
 from __future__ import annotations
@@ -111,15 +114,16 @@ def sketch_distance(a: Column, b: Column) -> Column:
     return sum((F.bit_count(a[k].bitwiseXOR(b[k])) for k in range(SKETCH_BITS // 64)), F.lit(0))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose full sets are similar enough."""
-    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a").join(
-        sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b"
-    )
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return both.select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("total")).where(
-        F.col("common") * 100 >= (F.col("total") - F.col("common")) * MIN_SIMILARITY_PERCENT
-    ).select("a", "b")
+def similar_sets(a: Column, b: Column) -> Column:
+    """Whether two arrays of distinct shingles are similar enough."""
+    common = F.size(F.array_intersect(a, b))
+    return common * 100 >= (F.size(a) + F.size(b) - common) * MIN_SIMILARITY_PERCENT
+
+
+def may_be_similar(a: str, b: str) -> Column:
+    """Whether the sizes and odd sketches of two nodes allow enough similarity."""
+    low, high = F.least(f"{a}.size", f"{b}.size"), F.greatest(f"{a}.size", f"{b}.size")
+    return (low * 100 >= high * MIN_SIMILARITY_PERCENT) & (sketch_distance(F.col(f"{a}.sketch"), F.col(f"{b}.sketch")) <= MAX_SKETCH_DISTANCE)
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -141,34 +145,38 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     versions = linkable.groupBy("doc_id").agg(F.min("set_a").alias("low"), F.max("set_a").alias("high")).where("low <> high").select("doc_id")
     same_id = linkable.select("set_a", "set_b", "doc_id").join(versions, "doc_id").join(classes, ["set_a", "set_b"]).where("doc_id <> id").select(F.col("id").alias("a"), F.col("doc_id").alias("b"))
     nodes = linkable.join(classes.withColumnRenamed("id", "doc_id"), ["set_a", "set_b", "doc_id"])
-    in_bands = nodes.select(F.explode("bands").alias("band"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "sketch")
-    shared = in_bands.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first <> last").select("band", "first")
+    in_bands = nodes.select(F.explode("bands").alias("band"), F.col("doc_id").alias("id"))
+    shared = in_bands.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count(F.lit(1)).alias("n")).where("low <> high").select("band", "n")
     members = stored(in_bands.join(shared, "band"))
 
-    wanted = members.select(F.col("id").alias("doc_id")).distinct()
-    sets = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>"))
-
-    def similar(a: str, b: str) -> Column:
-        return (F.least(f"{a}.size", f"{b}.size") * 100 >= F.greatest(f"{a}.size", f"{b}.size") * MIN_SIMILARITY_PERCENT) & (
-            sketch_distance(F.col(f"{a}.sketch"), F.col(f"{b}.sketch")) <= MAX_SKETCH_DISTANCE
-        )
-
-    # every member of a bucket with the bucket's first
-    heads = members.where("id = first")
-    to_first = members.where("id <> first").alias("x").join(heads.alias("y"), (F.col("x.band") == F.col("y.band")) & similar("x", "y"))
-    near_first = stored(_confirmed(to_first.select(F.col("y.id").alias("a"), F.col("x.id").alias("b")).distinct(), sets))
-
-    # then the members that are still in different groups with each other
-    grouped = connected_components(near_first, "a", "b")
-    placed = members.join(grouped.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("band")
-    open_members = stored(placed.join(split, "band"))
-    across = open_members.alias("x").join(
-        open_members.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.component") != F.col("y.component")) & similar("x", "y")
+    # the hub of a bucket: of the members with the most company over all their buckets, the first
+    company = members.groupBy("id").agg(F.sum("n").alias("company"))
+    ranked = members.join(company, "id").select("band", "id", "company")
+    most = ranked.groupBy("band").agg(F.max("company").alias("company"))
+    hubs = ranked.join(most, ["band", "company"]).groupBy("band").agg(F.min("id").alias("hub"))
+    spokes = members.join(hubs, "band").where("id <> hub").select("hub", "id").distinct()
+
+    known = nodes.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "sketch")
+    x, y = known.alias("x"), known.alias("y")
+    spokes = stored(
+        spokes.alias("s").join(x, F.col("s.id") == F.col("x.id")).join(y, F.col("s.hub") == F.col("y.id")).select("s.hub", "s.id", "x.size", "x.sketch", may_be_similar("x", "y").alias("close"))
     )
-    near_rest = _confirmed(across.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), sets)
-
-    groups = connected_components(near_first.union(near_rest).union(same_id), "a", "b")
+    wanted = spokes.select(F.explode(F.array("hub", "id")).alias("doc_id")).distinct()
+    sets = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>"))
+    pairs = spokes.where("close").select("hub", "id").join(sets, "id").withColumnRenamed("shingles", "own").join(sets.withColumnRenamed("id", "hub"), "hub")
+    to_hubs = stored(pairs.where(similar_sets(F.col("own"), F.col("shingles"))).select(F.col("hub").alias("a"), F.col("id").alias("b")))
+
+    # members that share a hub, but no group yet
+    grouped = connected_components(to_hubs, "a", "b").withColumnRenamed("node", "id")
+    placed = stored(spokes.drop("close").join(grouped, "id", "left").withColumn("component", F.coalesce("component", "id")))
+    split = placed.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("hub")
+    apart = stored(placed.join(split, "hub").join(sets, "id"))
+    across = apart.alias("x").join(
+        apart.alias("y"),
+        (F.col("x.hub") == F.col("y.hub")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.component") != F.col("y.component")) & may_be_similar("x", "y") & similar_sets(F.col("x.shingles"), F.col("y.shingles")),
+    ).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+
+    groups = connected_components(to_hubs.union(across).union(same_id), "a", "b")
     classes = classes.join(groups.withColumnRenamed("node", "id"), "id", "left").select("set_a", "set_b", F.coalesce("component", "id").alias("component_id"))
     return signed.select("doc_id", "n_shingles", "set_a", "set_b").join(classes, ["set_a", "set_b"], "left").select(
         "doc_id", "n_shingles",
