@@ -61,7 +61,7 @@ def mix_copies(documents: DataFrame, seed: int = 0) -> DataFrame:
     copies. Equal rows may differ in their copies by one. Other columns are
     ignored; an empty table gives an empty result.
     """
-    sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    sized = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     # a global sort gives each task one stretch of the line; the id that Spark gives a row holds task and place
     keys = ["source", "size", F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "spread"]
     lined = sized.withColumn("spread", F.monotonically_increasing_id()).repartitionByRange(*keys).sortWithinPartitions(*keys)
