@@ -90,17 +90,20 @@ def license_notices(documents: DataFrame, templates: DataFrame | None = None) ->
         if (16, order) in filed:  # made of the windows of four
             texts = texts.withColumn(f"bands_16_{order}", _minima(f"bands_4_{order}", 4, 2, 4, 0))
 
+    for (size, order), bands in filed.items():  # columns of their own, because Spark compiles those, but not what a generator holds
+        texts = texts.withColumn(f"common_{size}_{order}", F.array_intersect(f"bands_{size}_{order}", F.lit(np.array(bands, np.int64))))
+
     def hits(size: int, order: int) -> Column:
         """The windows with a band that some template has, and the shingles around them."""
-        bands = F.col(f"bands_{size}_{order}")
-        common = F.array_intersect(bands, F.lit(np.array(filed[size, order], np.int64)))
+        bands, common = F.col(f"bands_{size}_{order}"), F.col(f"common_{size}_{order}")
         found = F.filter(F.transform(bands, lambda band, k: F.struct(band.alias("band"), (k * max(1, size // 2)).alias("at"))), lambda x: F.array_contains(common, x["band"]))
         around = lambda x: F.slice("shingles", F.greatest(x["at"] - longest, F.lit(0)) + 1, F.lit(3 * longest))
         described = F.transform(found, lambda x: F.struct(F.lit(size).alias("size"), F.lit(order).alias("order"), x["band"].alias("band"), x["at"].alias("at"), around(x).alias("around")))
         return F.when(F.size(common) > 0, described)
 
     empty = F.array().cast("array<struct<size:int,order:int,band:bigint,at:int,around:array<bigint>>>")
-    proposed = texts.select("doc_id", F.inline(F.concat(empty, *(F.coalesce(hits(*key), empty) for key in sorted(filed)))))
+    # the outer form, because Spark would work out all hits twice more to filter the rows of the inner one beforehand
+    proposed = texts.select("doc_id", F.inline_outer(F.concat(empty, *(F.coalesce(hits(*key), empty) for key in sorted(filed))))).where("band is not null")
     first = F.greatest(F.col("at") - F.col("begin"), F.lit(0))
     there = F.slice("around", first - F.greatest(F.col("at") - longest, F.lit(0)) + 1, F.col("length"))
     checked = proposed.join(F.broadcast(windows), ["size", "order", "band"]).select(

@@ -171,10 +171,10 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     placed = stored(spokes.drop("close").join(grouped, "id", "left").withColumn("component", F.coalesce("component", "id")))
     split = placed.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("hub")
     apart = stored(placed.join(split, "hub").join(sets, "id"))
-    across = apart.alias("x").join(
+    across = stored(apart.alias("x").join(
         apart.alias("y"),
         (F.col("x.hub") == F.col("y.hub")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.component") != F.col("y.component")) & may_be_similar("x", "y") & similar_sets(F.col("x.shingles"), F.col("y.shingles")),
-    ).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    ).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
 
     groups = connected_components(to_hubs.union(across).union(same_id), "a", "b")
     classes = classes.join(groups.withColumnRenamed("node", "id"), "id", "left").select("set_a", "set_b", F.coalesce("component", "id").alias("component_id"))

@@ -52,7 +52,8 @@ def _line_ids(documents: DataFrame) -> DataFrame:
             (F.exists(ahead, lambda y: y["words"] < MIN_WORDS) | F.exists(back, lambda y: y["words"] < MIN_WORDS)).alias("by_short"),
         )
 
-    return texts.select("doc", "version", F.inline(F.transform("lines", described)))
+    # the outer form, because Spark would describe all lines twice more to filter the rows of the inner one beforehand
+    return texts.select("doc", "version", F.inline_outer(F.transform("lines", described))).where("place is not null")
 
 
 def _ranked(rows: DataFrame, *keys: str) -> DataFrame:
