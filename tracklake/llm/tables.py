@@ -32,8 +32,9 @@ def bounded_sample(rows: DataFrame, by: str, key: str, most: int) -> DataFrame:
     """About ``most`` rows at most of each value of ``by``, chosen by a hash of ``key``.
 
     The share that a value may keep follows from its count, so no group is
-    ever gathered or sorted, and the same rows are chosen on every run.
+    ever gathered or sorted, and the same rows are chosen on every run. ``by``
+    is a label with few values: their shares, a row for each, go to every task.
     """
     shares = rows.groupBy(by).agg((F.lit(float(most)) / F.count(F.lit(1))).alias("_share"))
     draw = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return rows.join(shares, by).where(draw < F.col("_share")).drop("_share")
+    return rows.join(F.broadcast(shares), by).where(draw < F.col("_share")).drop("_share")
