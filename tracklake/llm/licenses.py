@@ -114,4 +114,6 @@ def license_notices(documents: DataFrame, templates: DataFrame | None = None) ->
     places = checked.groupBy("doc_id", "license", "notice", "length", "first_word").agg(F.max("contained").alias("contained"))
     line = Window.partitionBy("doc_id", "notice").orderBy("first_word")
     near = F.col("first_word") - F.lag("first_word").over(line) < F.greatest(F.col("length") / 2, F.lit(2))
-    return places.withColumn("again", F.coalesce(near, F.lit(False))).where("not again").select("doc_id", "license", "notice", "first_word", "contained")
+    found = places.withColumn("begins", F.when(near, 0).otherwise(1)).withColumn("nth", F.sum("begins").over(line)).groupBy("doc_id", "license", "notice", "nth")
+    best = F.max_by("first_word", F.struct("contained", -F.col("first_word")))
+    return found.agg(best.alias("first_word"), F.max("contained").alias("contained")).drop("nth")
