@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import brute
-from conftest import data_dir
+from landed_data import data_dir
 from tracklake.plans import children, pages, sync
 from tracklake.plans.model import Tracker
 

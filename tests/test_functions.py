@@ -56,6 +56,14 @@ def test_rich_text_keeps_document_order_and_drops_other_nodes(spark):
     assert got == ["PO_1234 units", "plain", None, None]
 
 
+def test_rich_text_of_any_depth(spark):
+    node = {"type": "text", "text": "deep"}
+    for _ in range(40):
+        node = {"type": "bulletList", "content": [node]}
+    df = spark.createDataFrame([(json.dumps(node),)], "s string")
+    assert df.select(rich_text(F.parse_json("s")).alias("t")).first().t == "deep"
+
+
 def test_offset_timestamps(spark):
     rows = [("2026-08-24T19:00:00.000-0700",), ("2026-08-24T19:00:00.000Z",), ("2026-08-24",), ("junk",), ("",)]
     df = spark.createDataFrame(rows, "s string")

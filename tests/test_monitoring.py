@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import data_dir
+from landed_data import data_dir
 from tracklake.plans import monitoring
 
 SCHEMA = "log_id bigint, pipeline_name string, start_time timestamp_ntz, end_time timestamp_ntz, status string, rows_processed int, error_message string"

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from landed_data import data_dir
 from tracklake.operators.writes import TableStore, insert_absent, replace_children, upsert
 from tracklake.plans import sync
 from tracklake.plans.model import Tracker

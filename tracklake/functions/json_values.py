@@ -10,10 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Deepest rich-text nesting that is expanded; a document that is still nested
-# below this level raises an error instead of silently losing text.
-RICH_TEXT_MAX_DEPTH = 16
-
 # Keys tried, in this order, for the readable label of an option-like object.
 DISPLAY_KEYS = ("name", "value", "displayName")
 
@@ -63,11 +59,7 @@ def _leaf_text(n: Column) -> Column:
     return F.when(_is_text_node(n), vstr(n, "$.text")).otherwise(vstr(n, "$"))
 
 
-def _unexpanded(n: Column) -> Column:
-    return (~_is_text_node(n)) & (F.size(F.try_variant_get(n, "$.content", "array<variant>")) > 0)
-
-
-def rich_text(v: Column, max_depth: int = RICH_TEXT_MAX_DEPTH) -> Column:
+def rich_text(v: Column) -> Column:
     """Plain text of a rich-text tree.
 
     The text of every ``{"type": "text"}`` leaf is concatenated in document
@@ -76,24 +68,25 @@ def rich_text(v: Column, max_depth: int = RICH_TEXT_MAX_DEPTH) -> Column:
     leaves gives ``''`` and any other JSON value gives NULL.
 
     The tree is expanded level by level with higher-order functions, which keeps
-    document order and needs no UDF; once every node is a leaf the remaining
-    levels only check and pass the array through.
+    document order and needs no UDF. A value has at most as many levels as it
+    names ``content``; once every node is a leaf, the remaining ones cost nothing.
     """
     t = vtype(v)
+    levels = F.regexp_count(F.to_json(v), F.lit('"content"'))
+
+    def state(nodes: Column) -> Column:
+        return F.struct(nodes.alias("nodes"), F.forall(nodes, _settled).alias("done"))
+
     leaves = F.aggregate(
-        F.sequence(F.lit(1), F.lit(max_depth)),
-        F.array(v),
-        lambda acc, _: F.when(F.forall(acc, _settled), acc).otherwise(F.flatten(F.transform(acc, _expand))),
-    )
+        F.sequence(F.lit(0), levels),
+        F.struct(F.array(v).alias("nodes"), F.lit(False).alias("done")),
+        lambda acc, _: F.when(acc["done"], acc).otherwise(state(F.flatten(F.transform(acc["nodes"], _expand)))),
+    )["nodes"]
     text = F.array_join(F.transform(leaves, _leaf_text), "")
-    checked = F.when(
-        F.exists(leaves, _unexpanded),
-        F.raise_error(F.lit(f"rich text nested deeper than {max_depth} levels")),
-    ).otherwise(text)
     return (
         F.when(is_missing(v), F.lit(None).cast("string"))
         .when(t == F.lit("STRING"), vstr(v, "$"))
-        .when(t.startswith("OBJECT"), checked)
+        .when(t.startswith("OBJECT"), text)
         .otherwise(F.lit(None).cast("string"))
     )
 

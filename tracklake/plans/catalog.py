@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from tracklake.sources.scans import records, scan_field_rows
 
-# Refuse to treat a catalogue this large as configuration.
-MAX_CATALOG_FIELDS = 200_000
-
 
 def newest_fields_response(catalog_pages: DataFrame) -> DataFrame:
     """Field rows of the newest usable fields response by fetched_at (ties: higher extract_id)."""
@@ -40,9 +37,7 @@ class FieldCatalog:
     @classmethod
     def from_frame(cls, rows: DataFrame) -> "FieldCatalog":
         picked = rows.select("ordinal", "field_id", "field_name", "field_type")
-        got = picked.orderBy("ordinal").limit(MAX_CATALOG_FIELDS + 1).collect()
-        if len(got) > MAX_CATALOG_FIELDS:
-            raise ValueError(f"field catalogue holds more than {MAX_CATALOG_FIELDS} entries")
+        got = picked.orderBy("ordinal").collect()
         return cls(tuple((r.field_id, r.field_name, r.field_type) for r in got))
 
     def ids(self, name: str) -> list[str]:

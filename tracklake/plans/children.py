@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.json_values import rich_text, vstr
 from tracklake.functions.times import utc_timestamp
+from tracklake.plans.catalog import newest_fields_response
 from tracklake.plans.model import ISSUE_VERSIONS_SQL, LANDING_ORDER, Tracker, first_per_key, latest_per_key
 from tracklake.sources import scans
 
@@ -68,11 +69,11 @@ def issue_changelog(t: Tracker) -> DataFrame:
     return first_per_key(changelog_landings(t), KEY, LANDING_ORDER).select(*CHANGELOG_COLUMNS)
 
 
-def status_items(t: Tracker) -> DataFrame:
-    """Status-change items (field ``status`` and a non-null ``to``), every landing."""
+def status_items(t: Tracker, moved: bool = True) -> DataFrame:
+    """Status-change items, every landing; ``moved``: only those with a non-null ``to``."""
     return (
         changelog_items(t)
-        .filter((F.col("field_name") == F.lit("status")) & F.col("to_value").isNotNull())
+        .filter((F.col("field_name") == F.lit("status")) & (F.col("to_value").isNotNull() | F.lit(not moved)))
         .withColumnRenamed("from_value", "from_status_id")
         .withColumnRenamed("to_value", "to_status_id")
     )
@@ -359,7 +360,7 @@ SELECT category_id, category_key, category_name, color_name FROM (
 
 def ghost_statuses(t: Tracker) -> DataFrame:
     """Per run, status ids in its status history that its live list lacks, with the first name seen."""
-    items = status_items(t)
+    items = status_items(t, moved=False)
     sides = items.select(
         "extract_id", "fetched_at", "page_no", F.col("entry_pos"), "item_index",
         F.explode(F.array(
@@ -396,6 +397,6 @@ def custom_field_definitions(t: Tracker) -> DataFrame:
 
 
 def resolve_field(t: Tracker, names: list[str] | None = None) -> DataFrame:
-    names = names or ["Team", "Sprint", "Rank", "Order Number", "Category"]
-    rows = [(n, t.field_catalog.first_id(n)) for n in names]
-    return t.spark.createDataFrame(rows, "field_name string, field_id string")
+    wanted = t.spark.createDataFrame([(n,) for n in names or ["Team", "Sprint", "Rank", "Order Number", "Category"]], "field_name string")
+    known = newest_fields_response(t.catalogs).where(F.col("field_id").isNotNull()).groupBy("field_name").agg(F.min_by("field_id", "ordinal").alias("field_id"))
+    return wanted.join(known, "field_name", "left")

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from tracklake.functions.json_values import display_value, is_missing
 from tracklake.functions.times import as_of_literal, offset_date
 from tracklake.plans import children, issues
-from tracklake.plans.catalog import MAX_CATALOG_FIELDS
 from tracklake.plans.model import Tracker
 
 # Classification seeded into the report-type lookup: report type -> indicator class.
@@ -45,9 +44,7 @@ ACTION_TYPE = "Further Action"
 def definition_ids(t: Tracker, names: list[str]) -> dict[str, list[str]]:
     """Field ids per display name from the field-definition table, ascending id order."""
     defs = children.custom_field_definitions(t).filter(F.col("field_name").isin(*names))
-    got = defs.select("field_id", "field_name").limit(MAX_CATALOG_FIELDS + 1).collect()
-    if len(got) > MAX_CATALOG_FIELDS:
-        raise ValueError("field-definition table is larger than a site configuration can be")
+    got = defs.select("field_id", "field_name").collect()
     out: dict[str, list[str]] = {n: [] for n in names}
     for r in got:
         out[r.field_name].append(r.field_id)

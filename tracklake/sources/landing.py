@@ -55,13 +55,17 @@ def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def _records(resource: Column, body: Column) -> Column:
-    """The record array of a response body, NULL when unparsable or absent."""
-    expr = None
+    """The record array of a response body, NULL when unparsable or absent.
+
+    The body is parsed as the value of a field, because text after a complete
+    JSON value is an error only there.
+    """
+    expr, wrapped = None, F.concat(F.lit('{"body":'), body, F.lit("}"))
     for res, key in RECORD_KEYS.items():
         if key is None:
-            parsed = F.from_json(body, "array<variant>")
+            parsed = F.from_json(wrapped, "struct<body: array<variant>>").getField("body")
         else:
-            parsed = F.from_json(body, f"struct<`{key}`: array<variant>>").getField(key)
+            parsed = F.from_json(wrapped, f"struct<body: struct<`{key}`: array<variant>>>").getField("body").getField(key)
         expr = F.when(resource == F.lit(res), parsed) if expr is None else expr.when(resource == F.lit(res), parsed)
     return expr
 
