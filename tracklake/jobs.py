@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.functions.json_values import value_text
+from tracklake.functions.times import utc_timestamp
 from tracklake.operators import audits
 from tracklake.operators.writes import TableStore
 from tracklake.plans import analytics, children, issues, models, monitoring, pages, safety, sync
@@ -250,15 +251,22 @@ def sprint_membership(t: Tracker) -> DataFrame:
     return links.join(facts, "issue_id").select("issue_id", "sprint_id", "done", "story_points")
 
 
-def daily_backlog_snapshot(spark, root, first_day="2025-01-01", last_day="2026-06-30"):
-    t = _t(spark, root)
+def _issue_states(t: Tracker) -> DataFrame:
     i = F.col("issue")
-    versions = t.issue_objects.select(
+    return t.issue_objects.select(
         "issue_id", "updated", "fetched_at", "extract_id",
         issues.fstr(i, "project.key").alias("project_key"),
         issues.fstr(i, "status.statusCategory.name").alias("status_category"),
+        utc_timestamp(issues.fstr(i, "created")).alias("created"),
     )
-    return analytics.daily_backlog_snapshot(versions, first_day, last_day)
+
+
+def issue_age_buckets(spark, root, as_of=AS_OF):
+    return analytics.issue_age_buckets(_issue_states(_t(spark, root)), as_of)
+
+
+def daily_backlog_snapshot(spark, root, first_day="2025-01-01", last_day="2026-06-30"):
+    return analytics.daily_backlog_snapshot(_issue_states(_t(spark, root)), first_day, last_day)
 
 
 def issue_root_ancestor(spark, root): return analytics.issue_root_ancestor(issues.issue_hierarchy(_t(spark, root)))

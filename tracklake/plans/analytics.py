@@ -213,6 +213,24 @@ def sprint_load(sprints: DataFrame, per_issue: DataFrame) -> DataFrame:
     )
 
 
+def issue_age_buckets(versions: DataFrame, as_of: str) -> DataFrame:
+    """Open issues per project and age band at a moment, from landed issue versions.
+
+    ``versions`` has ``issue_id, updated, fetched_at, extract_id, project_key,
+    status_category, created``. Each issue counts as in its last version before
+    the moment; a missing status category counts as open, a missing time of
+    creation as age ``unknown``.
+    """
+    moment = F.lit(as_of).cast("timestamp_ntz")
+    last = versions.filter(F.col("updated") < moment).groupBy("issue_id").agg(
+        F.max_by(F.struct("project_key", "status_category", "created"), F.struct("updated", "fetched_at", "extract_id")).alias("s")
+    ).select("s.*")
+    age = F.datediff(F.to_date(moment), F.to_date("created"))
+    band = F.when(age.isNull(), "unknown").when(age <= 7, "0-7").when(age <= 30, "8-30").when(age <= 90, "31-90").when(age <= 180, "91-180").otherwise("over 180")
+    still_open = ~F.coalesce(F.col("status_category") == F.lit("Done"), F.lit(False))
+    return last.filter(still_open).groupBy("project_key", band.alias("age_band")).agg(F.count(F.lit(1)).alias("open_issues"))
+
+
 def daily_backlog_snapshot(versions: DataFrame, first_day: str | dt.date, last_day: str | dt.date) -> DataFrame:
     """Open issues per project at the end of each day, from landed issue versions.
 
