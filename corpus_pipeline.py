@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.llm import mixing, near_duplicates, pieces, quality, repeated_lines
-from tracklake.llm.jobs import MODEL_FILE
 from tracklake.llm.tables import read_table, stored
 
 
@@ -37,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def to_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replaces each text by sampled pieces of the model in the folder that TOKENIZER_DIR names."""
-    model = pieces.PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
+    """Replaces each text by sampled pieces of the default model."""
+    model = pieces.PieceModel(pieces.default_model())
     return pieces.encode(docs.select("doc_id", "lang", "source", "text"), model, "doc_id", "text").select("doc_id", "lang", "source", "token_ids")
 
 

@@ -124,7 +124,7 @@ def test_languages(spark):
 
 
 def test_pieces_round_trip(spark):
-    model = pieces.PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    model = pieces.PieceModel(pieces.default_model())
     texts = ["The  quick\tbrown ▁fox\n", "naïve 梦 \U0001f600", "a" * 5000 + " end", "", None, "The  quick\tbrown ▁fox\n"]
     first = pieces.encode(documents(spark, texts), model, "doc_id", "text")
     again = pieces.encode(documents(spark, texts).coalesce(1), model, "doc_id", "text")

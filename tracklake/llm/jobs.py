@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,6 @@ from tracklake.llm.tables import fold, read_table
 #: One vector in so many is a query.
 QUERY_EVERY = 20
 NEIGHBOURS = 20
-MODEL_FILE = "piece_bpe_32k.model"
 
 
 def personal_data_report(spark: SparkSession, root: str) -> DataFrame:
@@ -75,10 +72,10 @@ def approximate_neighbours(spark: SparkSession, root: str) -> DataFrame:
 def sampled_pieces(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
     """Each document as sampled pieces, and whether decoding them gives back its text exactly.
 
-    ``model`` is the path of a SentencePiece model; by default the one in the
-    folder that TOKENIZER_DIR names.
+    ``model`` is the path of a SentencePiece model; by default the one of
+    :func:`pieces.default_model`.
     """
-    known = pieces.PieceModel(model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
+    known = pieces.PieceModel(model or pieces.default_model())
     encoded = pieces.encode(read_table(spark, root, "documents").select("doc_id", "text"), known, "doc_id", "text")
     decoded = pieces.decode(encoded, known, "decoded")
     return decoded.select("doc_id", F.size("token_ids").alias("n_tokens"), F.col("text").eqNullSafe(F.col("decoded")).alias("lossless"), "token_ids")
