@@ -1,67 +1,40 @@
-"""Merge-on-read store: a random run of upserts and per-issue replacements equals the in-memory model."""
+"""The table store: the newest finished version counts, and columns that a version lacks are null."""
 
 from __future__ import annotations
 
 import os
-import random
 import tempfile
 
-from tracklake.operators.writes import LOADED_AT, TableStore, now_literal, stamp
-from tracklake.tables import TABLES
-
-
-def _labels(spark, rows):
-    return spark.createDataFrame(rows, "issue_id bigint, issue_key string, label string")
+import pytest
 
+from tracklake.operators.writes import TableStore, now_literal, stamp
+from tracklake.tables import TABLES
 
-def _teams(spark, rows):
-    return spark.createDataFrame(rows, "issue_id bigint, issue_key string, team_id string, team_name string")
 
+@pytest.fixture
+def store(spark):
+    return TableStore(spark, os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "tables"))
 
-def test_replace_and_upsert_sequence_matches_model(spark):
-    store = TableStore(spark, os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "tables"), compact_after=3)
-    rng = random.Random(7)
-    labels_model: dict[int, set[str]] = {}
-    teams_model: dict[int, tuple[str, str | None]] = {}
-    for step in range(7):
-        # labels: replace every label of the issues in scope (some scoped issues get none)
-        scope = rng.sample(range(1, 13), 5)
-        batch = [(i, f"K-{i}", f"l{rng.randint(0, 3)}") for i in scope[:3] for _ in range(2)]
-        batch = sorted(set(batch))
-        for i in scope:
-            labels_model.pop(i, None)
-        for i, _, lab in batch:
-            labels_model.setdefault(i, set()).add(lab)
-        spec = TABLES["issue_labels"]
-        store.replace(
-            "issue_labels", spark.createDataFrame([(i,) for i in scope], "issue_id bigint"),
-            stamp(_labels(spark, batch), spec, now_literal()), "issue_id",
-        )
-        # team: upsert by issue id, NULLs overwrite
-        ups = [(i, f"K-{i}", f"t{step}", None if i % 3 == 0 else f"name{step}") for i in rng.sample(range(1, 13), 4)]
-        for i, _, tid, tname in ups:
-            teams_model[i] = (tid, tname)
-        store.upsert("issue_team", stamp(_teams(spark, ups), TABLES["issue_team"], now_literal()), ["issue_id"])
 
-        got = {}
-        for r in store.read("issue_labels").collect():
-            got.setdefault(r.issue_id, set()).add(r.label)
-        assert got == {i: v for i, v in labels_model.items() if v}
-        assert {r.issue_id: (r.team_id, r.team_name) for r in store.read("issue_team").collect()} == teams_model
-    kinds = [kind for _, kind, _ in store._parts("issue_labels")]
-    assert "delta" in kinds and kinds.count("full") >= 2
-    assert LOADED_AT in store.read("issue_team").columns
+def _labels(spark, *labels):
+    rows = spark.createDataFrame([(1, "K-1", x) for x in labels], "issue_id bigint, issue_key string, label string")
+    return stamp(rows, TABLES["issue_labels"], now_literal())
 
 
-def test_uncommitted_part_is_ignored(spark):
-    store = TableStore(spark, os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "tables"))
-    spec = TABLES["issue_labels"]
-    store.replace("issue_labels", spark.range(0).selectExpr("id AS issue_id"),
-                  stamp(_labels(spark, [(1, "K-1", "a")]), spec, now_literal()), "issue_id")
-    # a delta whose rows landed but whose commit marker never did (a crashed writer)
-    broken = f"{store.root}/issue_labels/part-000002-delta"
-    stamp(_labels(spark, [(1, "K-1", "b")]), spec, now_literal()).write.parquet(f"{broken}/rows")
+def test_newest_finished_version_counts(spark, store):
+    assert not store.exists("issue_labels") and store.read("issue_labels").isEmpty()
+    store.write("issue_labels", _labels(spark, "a"))
+    unfinished = f"{store.root}/issue_labels/version=2"
+    _labels(spark, "b").write.parquet(unfinished)
+    os.remove(f"{unfinished}/_SUCCESS")  # as a writer leaves it that stopped half-way
     assert [r.label for r in store.read("issue_labels").collect()] == ["a"]
-    store.replace("issue_labels", spark.createDataFrame([(1,)], "issue_id bigint"),
-                  stamp(_labels(spark, [(1, "K-1", "c")]), spec, now_literal()), "issue_id")
+    store.write("issue_labels", _labels(spark, "c"))
     assert [r.label for r in store.read("issue_labels").collect()] == ["c"]
+
+
+def test_new_column_is_null_in_old_rows(spark, store):
+    _labels(spark, "a").drop("issue_key").write.parquet(f"{store.root}/issue_labels/version=1")
+    added = {(r.table_name, r.column_name) for r in store.conform().where("added").collect()}
+    assert ("issue_labels", "issue_key") in added and ("issue_labels", "label") not in added
+    assert [(r.issue_key, r.label) for r in spark.read.parquet(store.path("issue_labels")).collect()] == [(None, "a")]
+    assert store.conform().where("added").isEmpty()

@@ -40,6 +40,36 @@ def test_rerun_is_idempotent(synced, spark):
     assert [r.status for r in current] == ["Success", "Success"]
 
 
+def test_tables_do_not_depend_on_the_order_in_which_pages_are_applied(spark):
+    """Later runs first, catalogues last."""
+    t = Tracker.from_path(spark, data_dir("odd"))
+    names = ["statuses", "issues", "comments", "issue_labels", "issue_sprints"]
+    runs = sorted(r[0] for r in t.pages.select("extract_id").distinct().collect())
+    late, catalog = F.col("extract_id") >= runs[len(runs) // 2], F.col("table_name") == "catalog_pages"
+    store = TableStore(spark, os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "tables"))
+    for part in (late & ~catalog, ~late & ~catalog, catalog):
+        sync.apply(Tracker.from_pages(t.pages.filter(part)), store, tables=names)
+    for name, want in sync.build_tables(t, names).items():
+        got = store.read(name).select(*want.columns)
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect())), name
+
+
+def test_incremental_sync_leaves_other_issues_alone(spark):
+    t = Tracker.from_path(spark, data_dir("odd"))
+    newest = t.issue_objects.agg(F.max("updated")).first()[0]
+    before, since = sync.split_pages(t, str(newest), 30)
+    store = TableStore(spark, os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "tables"))
+    tables = ["issues", "issue_labels"]
+    sync.apply(before, store, tables=tables)
+    old = {r.issue_id: r for r in store.read("issues").collect()}
+    selected = {r.issue_id: r.updated for r in sync.selected_issues(sync.incremental_tracker(t, str(newest), 30)).collect()}
+    assert old and selected
+    sync.apply(since, store, tables=tables, selected=spark.createDataFrame([(i,) for i in selected], "issue_id bigint"))
+    new = {r.issue_id: r for r in store.read("issues").collect()}
+    assert {i: r for i, r in new.items() if i not in selected} == {i: r for i, r in old.items() if i not in selected}
+    assert any(i in new and new[i].etl_loaded_at != old[i].etl_loaded_at for i in selected if i in old)
+
+
 def test_write_modes(spark):
     target = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], "k int, v string, w string")
     batch = spark.createDataFrame([(1, None, "z"), (3, "c", "q")], "k int, v string, w string")

@@ -157,14 +157,14 @@ def sync_all(spark, root):
 
 
 def incremental_sync(spark, root, as_of=AS_OF, days=1):
-    """Apply the issue versions updated in the window to the store; returns the selected issues."""
-    t = sync.incremental_tracker(_t(spark, root), as_of, days)
-    selected = sync.selected_issues(t)
+    """Bring tables that were filled before the window up to date with the issues updated in it; returns those issues."""
+    t = _t(spark, root)
+    before, since = sync.split_pages(t, as_of, days)
     store = TableStore(spark, f"{scratch_root(spark)}/tables")
-    sync.run_sync(t, store)
-    return store.read("issues").join(selected.select("issue_id"), "issue_id", "left_semi").select(
-        "issue_id", "issue_key", "updated", "status"
-    )
+    sync.run_sync(before, store)
+    selected = sync.selected_issues(sync.incremental_tracker(t, as_of, days))
+    sync.run_sync(since, store, selected=selected.select("issue_id"))
+    return selected
 
 
 def overlap_replay(spark, root): return sync.overlap_replay(_t(spark, root))
@@ -186,11 +186,10 @@ def check_columns(spark, root): return audits.check_columns(_built(spark, root))
 
 
 def conform_schema(spark, root):
-    """Sync into a fresh store and report each stored table's declared columns."""
+    """Sync, then bring every stored table to its declared columns; returns the columns that the stored tables have."""
     store = TableStore(spark, f"{scratch_root(spark)}/tables")
     sync.run_sync(_t(spark, root), store)
-    rows = [(n, i, f.name, f.dataType.simpleString()) for n in SYNC_ORDER for i, f in enumerate(store.read(n).schema.fields)]
-    return spark.createDataFrame(rows, "table_name string, ordinal int, column_name string, data_type string")
+    return store.conform()
 
 
 def publish_tables(spark, root):

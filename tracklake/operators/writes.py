@@ -9,25 +9,19 @@ The three write modes are pure ``(target, batch) -> DataFrame`` functions:
 * :func:`replace_children` — every stored row of each issue in scope is
   dropped (even when the batch has no rows for it), then the batch is added.
 
-Plain Parquet has no MERGE or DELETE, so :class:`TableStore` keeps each table
-as an ordered list of committed parts: a ``full`` part rewrites the table, an
-``append`` part adds rows, and a ``delta`` part (merge on read) holds new rows
-plus the keys they supersede.  A reader sees the newest full part and every
-part after it, minus the rows whose key a later delta names; a path being read
-is never overwritten.  Upserts and per-issue replacements therefore write work
-proportional to the batch, not to the table, and every few deltas the table is
-compacted into a new full part so reads stay one scan plus one key join.
+Plain Parquet has no MERGE or DELETE, so :class:`TableStore` writes their result
+as a new version of the table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, TimestampNTZType
 
+from tracklake.sources.landing import PAGE_SCHEMA
 from tracklake.tables import INSERT, TABLES, Table
 
 LOADED_AT = "etl_loaded_at"
@@ -89,138 +83,67 @@ def replace_children(target: DataFrame, scope: DataFrame, batch: DataFrame, scop
     return kept.unionByName(batch)
 
 
-# Delta parts written since the last full part before the table is compacted.
-COMPACT_AFTER = 8
-SEQ = "_part_seq"
-
-
 class TableStore:
-    """Tables under one root folder, each a list of committed Parquet parts."""
+    """Tables under one folder, and the landed pages they were built from.
 
-    def __init__(self, spark: SparkSession, root: str, compact_after: int = COMPACT_AFTER):
+    Each write adds a whole new version of a table; readers take the newest one
+    that was finished, so a failed write changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.compact_after = compact_after
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _listed(self, name: str) -> list[tuple[int, str, str, bool]]:
-        """Every part folder of a table as ``(seq, kind, path, committed)``, in sequence order."""
-        base = self._path(f"{self.root}/{name}")
-        if not self._fs.exists(base):
-            return []
-        parts = []
-        for st in self._fs.listStatus(base):
-            nm = st.getPath().getName()
-            if not nm.startswith("part-"):
-                continue
-            _, seq, kind = nm.split("-", 2)
-            committed = self._fs.exists(self._path(st.getPath(), "_SUCCESS"))
-            parts.append((int(seq), kind, st.getPath().toString(), committed))
-        return sorted(parts)
-
-    def _parts(self, name: str) -> list[tuple[int, str, str]]:
-        return [(seq, kind, path) for seq, kind, path, ok in self._listed(name) if ok]
-
-    def _live(self, name: str) -> list[tuple[int, str, str]]:
-        parts = self._parts(name)
-        start = 0
-        for i, (_, kind, _) in enumerate(parts):
-            if kind == "full":
-                start = i
-        return parts[start:]
-
-    def live_parts(self, name: str) -> list[str]:
-        return [p for _, _, p in self._live(name)]
+
+    def _versions(self, name: str) -> list[tuple[int, bool]]:
+        """Number of every version of a table, and whether it was finished."""
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = [x.getPath() for x in fs.listStatus(folder)] if fs.exists(folder) else []
+        return sorted((int(p.getName().removeprefix("version=")), fs.exists(p.suffix("/_SUCCESS"))) for p in found)
+
+    def path(self, name: str) -> str | None:
+        """Folder of the newest finished version."""
+        finished = [n for n, ok in self._versions(name) if ok]
+        return f"{self.root}/{name}/version={finished[-1]}" if finished else None
 
     def exists(self, name: str) -> bool:
-        return bool(self._parts(name))
+        return self.path(name) is not None
 
-    def _schema(self, name: str):
+    def read(self, name: str) -> DataFrame:
+        """The current rows with the declared columns; those that the stored version lacks are null."""
         table = TABLES[name]
         schema = table.schema.add(LOADED_AT, TimestampNTZType())
         if table.mode == INSERT:
             schema = schema.add(ROW_ID, LongType())
-        return schema
-
-    def _drop_columns(self, path: str) -> list[str]:
-        for st in self._fs.listStatus(self._path(path)):
-            nm = st.getPath().getName()
-            if nm.startswith("drop-"):
-                return nm[len("drop-"):].split("-")
-        raise ValueError(f"delta part without drop keys: {path}")
-
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table, read with its declared schema (new columns come back NULL)."""
-        schema = self._schema(name)
-        live = self._live(name)
-        if not live:
-            return self.spark.createDataFrame([], schema)
-        if all(kind != "delta" for _, kind, _ in live):
-            return self.spark.read.schema(schema).parquet(*[p for _, _, p in live])
-        frames, drops = [], {}
-        for seq, kind, path in live:
-            rows_path = f"{path}/rows" if kind == "delta" else path
-            frames.append(self.spark.read.schema(schema).parquet(rows_path).withColumn(SEQ, F.lit(seq)))
-            if kind == "delta":
-                cols = tuple(self._drop_columns(path))
-                key_schema = StructType([schema[c] for c in cols])
-                keys = self.spark.read.schema(key_schema).parquet(f"{path}/drop-{'-'.join(cols)}")
-                drops.setdefault(cols, []).append(keys.withColumn(SEQ, F.lit(seq)))
-        rows = reduce(lambda a, b: a.union(b), frames)
-        for cols, parts in drops.items():
-            # a row survives unless a later delta names its key (a delta keeps its own rows)
-            newest = reduce(lambda a, b: a.union(b), parts).groupBy(*cols).agg(F.max(SEQ).alias("_dropped_at"))
-            rows = rows.join(newest, list(cols), "left").filter(
-                F.col("_dropped_at").isNull() | (F.col(SEQ) >= F.col("_dropped_at"))
-            ).drop("_dropped_at")
-        return rows.select(*schema.fieldNames())
-
-    def _next(self, name: str, kind: str) -> str:
-        listed = self._listed(name)
-        seq = (listed[-1][0] + 1) if listed else 1
-        return f"{self.root}/{name}/part-{seq:06d}-{kind}"
-
-    def _write(self, name: str, df: DataFrame, kind: str) -> None:
-        df.write.mode("errorifexists").parquet(self._next(name, kind))
-
-    def write_full(self, name: str, df: DataFrame) -> None:
-        self._write(name, df.select(*stored_columns(TABLES[name])), "full")
-
-    def append(self, name: str, df: DataFrame) -> None:
-        self._write(name, df.select(*stored_columns(TABLES[name])), "append")
-
-    def write_delta(self, name: str, rows: DataFrame, drop: DataFrame) -> None:
-        """Add ``rows`` and retire every earlier row whose ``drop.columns`` values appear in ``drop``.
-
-        The part counts only once both halves are written (its ``_SUCCESS``
-        marker is created last), so a failed write leaves the table as it was.
-        """
-        if not self.exists(name):
-            self.write_full(name, rows)
-            return
-        path = self._next(name, "delta")
-        cols = list(drop.columns)
-        rows.select(*stored_columns(TABLES[name])).write.mode("errorifexists").parquet(f"{path}/rows")
-        drop.select(*cols).distinct().write.mode("errorifexists").parquet(f"{path}/drop-{'-'.join(cols)}")
-        self._fs.create(self._path(path, "_SUCCESS")).close()
-        if sum(kind == "delta" for _, kind, _ in self._live(name)) >= self.compact_after:
-            self.compact(name)
-
-    def compact(self, name: str) -> None:
-        """Rewrite the current rows of a table as one full part."""
-        self.write_full(name, self.read(name))
-
-    def upsert(self, name: str, batch: DataFrame, keys: list[str], newer: str | None = None) -> None:
-        """Store-side :func:`upsert`: writes only the batch and its keys."""
-        if newer is not None and self.exists(name):
-            batch = not_older(self.read(name), batch, keys, newer)
-        self.write_delta(name, batch, batch.select(*keys))
-
-    def replace(self, name: str, scope: DataFrame, batch: DataFrame, scope_col: str) -> None:
-        """Store-side :func:`replace_children`: writes only the batch and the issues in scope."""
-        self.write_delta(name, batch, scope.select(F.col(scope.columns[0]).alias(scope_col)))
+        path = self.path(name)
+        return self.spark.read.schema(schema).parquet(path) if path else self.spark.createDataFrame([], schema)
+
+    def write(self, name: str, rows: DataFrame) -> None:
+        number = max((n for n, _ in self._versions(name)), default=0) + 1
+        rows.select(*stored_columns(TABLES[name])).write.parquet(f"{self.root}/{name}/version={number}")
+
+    def conform(self) -> DataFrame:
+        """Create missing tables and add missing columns, null in old rows; returns every stored column and whether it is new."""
+        columns = []
+        for name, table in TABLES.items():
+            path = self.path(name)
+            had = self.spark.read.parquet(path).columns if path else []
+            if set(stored_columns(table)) - set(had):
+                self.write(name, self.read(name))
+            fields = self.spark.read.parquet(self.path(name)).schema.fields
+            columns += [(name, k, f.name, f.dataType.simpleString(), f.name not in had) for k, f in enumerate(fields)]
+        return self.spark.createDataFrame(columns, "table_name string, ordinal int, column_name string, data_type string, added boolean")
+
+    def pages(self, besides: str) -> DataFrame | None:
+        """All pages applied so far, without those of the batch ``besides``; None if there are none."""
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/applied_pages")
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        batches = [p.getPath() for p in fs.listStatus(folder)] if fs.exists(folder) else []
+        paths = [p.toString() for p in batches if p.getName() != besides and fs.exists(p.suffix("/_SUCCESS"))]
+        return self.spark.read.schema(PAGE_SCHEMA).parquet(*paths) if paths else None
+
+    def keep_pages(self, pages: DataFrame, batch: str) -> None:
+        pages.write.mode("overwrite").parquet(f"{self.root}/applied_pages/{batch}")
 
 
 def now_literal(at: dt.datetime | None = None) -> Column:

@@ -25,7 +25,10 @@ def _author(r):
 
 def changelog_items(t: Tracker) -> DataFrame:
     """One row per changelog item with its 0-based ``item_index`` and first-landing order."""
-    entries = t.child_records("changelog")
+    return _items(t.child_records("changelog"))
+
+
+def _items(entries: DataFrame) -> DataFrame:
     r = F.col("rec")
     items = entries.select(
         "issue_id", "issue_key", *LANDING_ORDER,
@@ -69,22 +72,22 @@ def issue_changelog(t: Tracker) -> DataFrame:
     return first_per_key(changelog_landings(t), KEY, LANDING_ORDER).select(*CHANGELOG_COLUMNS)
 
 
-def status_items(t: Tracker, moved: bool = True) -> DataFrame:
-    """Status-change items, every landing; ``moved``: only those with a non-null ``to``."""
+def status_items(items: DataFrame) -> DataFrame:
+    """Those changelog items that move an issue to a status."""
     return (
-        changelog_items(t)
-        .filter((F.col("field_name") == F.lit("status")) & (F.col("to_value").isNotNull() | F.lit(not moved)))
+        items
+        .filter((F.col("field_name") == F.lit("status")) & F.col("to_value").isNotNull())
         .withColumnRenamed("from_value", "from_status_id")
         .withColumnRenamed("to_value", "to_status_id")
     )
 
 
 def status_landings(t: Tracker) -> DataFrame:
-    return status_items(t)
+    return status_items(changelog_items(t))
 
 
 def issue_status_history(t: Tracker) -> DataFrame:
-    return first_per_key(status_items(t), KEY, LANDING_ORDER).select(*STATUS_HISTORY_COLUMNS)
+    return first_per_key(status_landings(t), KEY, LANDING_ORDER).select(*STATUS_HISTORY_COLUMNS)
 
 
 # Reference SQL (DuckDB dialect) over ``search_pages`` and ``issue_child_pages``:
@@ -360,14 +363,15 @@ SELECT category_id, category_key, category_name, color_name FROM (
 
 def ghost_statuses(t: Tracker) -> DataFrame:
     """Per run, status ids in its status history that its live list lacks, with the first name seen."""
-    items = status_items(t, moved=False)
+    pages = scans.records(t.children, "changelog").withColumn("issue_id", F.lit(None).cast("bigint"))  # whether or not the issue's own page landed
+    items = status_items(_items(pages))
     sides = items.select(
         "extract_id", "fetched_at", "page_no", F.col("entry_pos"), "item_index",
         F.explode(F.array(
             F.struct(F.lit(0).alias("side"), F.col("from_status_id").alias("status_id"), F.col("from_string").alias("status_name")),
             F.struct(F.lit(1).alias("side"), F.col("to_status_id").alias("status_id"), F.col("to_string").alias("status_name")),
         )).alias("s"),
-    ).select("extract_id", "fetched_at", "page_no", "entry_pos", "item_index", "s.*").filter(F.col("status_id").isNotNull())
+    ).select("extract_id", "fetched_at", "page_no", "entry_pos", "item_index", "s.*").filter(F.col("status_id") != "")
     live = live_statuses(t).select("extract_id", "status_id")
     runs_with_list = live.select("extract_id").distinct()
     missing = sides.join(runs_with_list, "extract_id", "left_semi").join(live, ["extract_id", "status_id"], "left_anti")

@@ -66,6 +66,25 @@ class Tracker:
     def from_path(cls, spark: SparkSession, root: str) -> "Tracker":
         return cls.from_landing(Landing(configure(spark), root))
 
+    @classmethod
+    def from_pages(cls, pages: DataFrame) -> "Tracker":
+        """From pages of all three tables in one DataFrame."""
+        tables = ("search_pages", "issue_child_pages", "catalog_pages")
+        return cls(pages.sparkSession, *(pages.filter(F.col("table_name") == name) for name in tables))
+
+    @property
+    def pages(self) -> DataFrame:
+        """All landed pages, usable or not."""
+        return self._search_pages.unionByName(self._child_pages).unionByName(self._catalog_pages)
+
+    def only(self, issue_ids: DataFrame) -> "Tracker":
+        """The same pages, of which only these issues are seen."""
+        part = Tracker(self.spark, self._search_pages, self._child_pages, self._catalog_pages)
+        part.__dict__["issue_objects"] = self.issue_objects.join(issue_ids, "issue_id", "left_semi")
+        part.__dict__["run_keys"] = self.run_keys.join(issue_ids, "issue_id", "left_semi")
+        part.__dict__["field_catalog"] = self.field_catalog
+        return part
+
     # ---- usable pages -------------------------------------------------
     @cached_property
     def search(self) -> DataFrame:

@@ -66,8 +66,7 @@ def quarantine_failed_pages(t: Tracker) -> DataFrame:
     later.  The usable side is reduced to one latest fetch time per page before
     the join, so the join input stays one row per page.
     """
-    pages = t._search_pages.unionByName(t._child_pages).unionByName(t._catalog_pages)
-    parsed = parse_pages(pages).drop("records", "body")
+    parsed = parse_pages(t.pages).drop("records", "body")
     bad = parsed.filter(F.col("reason").isNotNull()).drop("landed_at").distinct()
     good_last = (
         parsed.filter(F.col("reason").isNull())
@@ -89,14 +88,6 @@ def latest_issue_version(t: Tracker) -> DataFrame:
     return latest.join(counts, "issue_id")
 
 
-def incremental_candidates(t: Tracker, as_of, days: int) -> DataFrame:
-    """Issue objects fetched at or before ``as_of`` and updated within ``[as_of - days, as_of]``."""
-    lo = as_of - F.make_dt_interval(F.lit(days))
-    objs = t.issue_objects
-    return objs.filter((F.col("fetched_at") <= as_of) & (F.col("updated") >= lo) & (F.col("updated") <= as_of))
-
-
-
 # Reference SQL (DuckDB dialect) over the landed tables, stating what the
 # catalogue scans and the quarantine return.  A usable catalogue page is an
 # HTTP 200 landing whose body is a JSON array; a page landed several times is

@@ -140,12 +140,6 @@ def further_actions(
     )
 
 
-def publish_views(spark: SparkSession, reports: DataFrame, actions: DataFrame) -> None:
-    """Expose both views by name for SQL users (session-scoped temp views)."""
-    reports.createOrReplaceTempView("safety_reports")
-    actions.createOrReplaceTempView("further_actions")
-
-
 # ---------------------------------------------------------- quality checks
 def _missing(c: str) -> Column:
     return F.sum(F.when(F.col(c).isNull(), F.lit(1)).otherwise(F.lit(0)))

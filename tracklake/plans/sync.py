@@ -1,14 +1,19 @@
 """Sync jobs: landed runs -> the 23 normalised tables in a :class:`TableStore`.
 
 A sync builds every table from the selected issue versions and child pages
-(one shared parse), audits the batch, then applies each table's write mode in
-load order: catalogues first, parents before children.  Applying the same
-landed runs again changes nothing but load stamps.
+(one shared parse), audits the batch, then writes the tables in load order:
+catalogues first, parents before children.
+
+The store keeps every page applied so far.  A later sync rebuilds the issues
+that its pages concern from all their pages, old and new, and swaps them in.  So
+the tables depend on what has landed, never on the order in which it was
+applied, and applying the same runs again changes nothing but load stamps.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import Callable
@@ -29,7 +34,8 @@ from tracklake.operators.writes import (
     upsert,
 )
 from tracklake.plans import children, issues
-from tracklake.plans.model import ISSUE_VERSIONS_SQL, Tracker, latest_per_key, run_order
+from tracklake.plans.model import ISSUE_VERSIONS_SQL, Tracker, run_order
+from tracklake.plans.pages import quarantine_failed_pages as rejected_pages
 from tracklake.plans.runlog import RunLog
 from tracklake.tables import INSERT, INSERT_TABLES, REPLACE, SYNC_ORDER, TABLES, UPSERT
 
@@ -92,73 +98,81 @@ WRITE_GROUPS = [
     ["issues", "fix_versions", "components", "sprints"],
     [n for n in SYNC_ORDER if TABLES[n].mode in (INSERT, REPLACE)],
 ]
+# Tables whose rows belong to no single issue; they are small and built from all pages.
+SHARED_TABLES = {name for name in SYNC_ORDER if TABLES[name].mode == UPSERT and name != "issues"}
 CHILD_RESOURCES = ("changelog", "comments", "worklogs", "remote_links")
 
 
+def _changed(t: Tracker, store: TableStore, batch: str) -> tuple[Tracker, DataFrame | None]:
+    """All pages applied so far with those of ``t``, and the ids of the issues that the new ones concern (None: all)."""
+    stored = store.pages(besides=batch)
+    if stored is None:
+        return t, None
+    whole, before = Tracker.from_pages(stored.unionByName(t.pages)), Tracker.from_pages(stored)
+    if whole.field_catalog != before.field_catalog:  # named fields may have other ids now
+        return whole, None
+    here = t.issue_objects.select("extract_id", "issue_key").union(t.children.select("extract_id", "issue_key")).distinct()
+    known = whole.issue_objects.select("issue_id", "extract_id", "issue_key")
+    return whole, known.join(here, ["extract_id", "issue_key"], "left_semi").select("issue_id").union(t.issue_objects.select("issue_id")).distinct()
+
+
 def apply(
-    t: Tracker, store: TableStore, loaded_at=None, audit: bool = True, guard_versions: bool = False,
-    parallelism: int = 8,
+    t: Tracker, store: TableStore, loaded_at=None, tables=SYNC_ORDER, batch: str | None = None,
+    selected: DataFrame | None = None, parallelism: int = 8,
 ) -> dict[str, int]:
-    """Apply the batch described by ``t`` to ``store``; returns rows inserted per insert-if-absent table.
+    """Apply the pages of ``t`` to ``store``; returns the rows added to each insert-if-absent table.
 
-    The shared parses (issue versions, latest versions, child records) and the
-    23 batch tables are persisted once, audited, then written group by group;
-    tables inside a group are independent and are submitted as concurrent
-    Spark jobs so small tables do not wait on each other.
+    ``batch`` names the pages: applied again under the same name, they replace
+    the earlier ones.  With ``selected`` (``issue_id``), other issues stay as they
+    are.  The shared parses are persisted once; tables inside a group are
+    independent and are submitted as concurrent Spark jobs, so small tables do
+    not wait on each other.  Pages count as applied once all tables are written.
     """
-    stamp_col = now_literal(loaded_at)
-    shared = [t.issue_objects, t.latest, *[t.child_records(r) for r in CHILD_RESOURCES]]
+    stamp_col, batch = now_literal(loaded_at), batch or uuid.uuid4().hex
+    whole, touched = _changed(t, store, batch)
+    if not all(map(store.exists, tables)):
+        touched = None
+    elif selected is not None:
+        touched = selected.select("issue_id") if touched is None else touched.join(selected, "issue_id", "left_semi")
+    shared = [whole.issue_objects]
+    part = whole
+    if touched is not None:
+        shared.append(touched)
+        part = whole.only(touched)
+    shared += [part.latest, *[part.child_records(r) for r in CHILD_RESOURCES]]
     for df in shared:
         df.persist(StorageLevel.MEMORY_AND_DISK)
-    batch = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in build_tables(t).items()}
+    rows = {
+        name: conform(TABLE_BUILDERS[name](whole if name in SHARED_TABLES else part), TABLES[name]).persist(StorageLevel.MEMORY_AND_DISK)
+        for name in SYNC_ORDER if name in set(tables)
+    }
     try:
-        if audit:
-            dups = audits.check_unique(batch).limit(20).collect()
-            if dups:
-                raise DuplicateKeys(f"batch repeats keys: {[tuple(r) for r in dups]}")
-        scope = t.latest.select("issue_id")
-        if guard_versions and store.exists("issues"):
-            stored = store.read("issues").select("issue_id", F.col("updated").alias("_stored"))
-            applied = t.latest.join(stored, "issue_id", "left").filter(
-                F.col("_stored").isNull() | F.col("updated").isNull() | (F.col("updated") >= F.col("_stored"))
-            )
-            scope = applied.select("issue_id")
-
-        def write(name: str) -> tuple[str, int | None]:
+        dups = audits.check_unique(rows).limit(20).collect()
+        if dups:
+            raise DuplicateKeys(f"batch repeats keys, the first 20 being {[tuple(r) for r in dups]}")
+        rejected_pages(t).write.mode("overwrite").parquet(f"{store.root}/rejected_pages/batch={batch}")
+
+        def write(name: str) -> tuple[str, int]:
             spec = TABLES[name]
-            rows = batch[name]
-            if spec.mode == UPSERT:
-                newer = "updated" if (guard_versions and name == "issues") else None
-                store.upsert(name, stamp(rows, spec, stamp_col), list(spec.key), newer)
-                return name, None
+            new, before = stamp(rows[name], spec, stamp_col), 0
             if spec.mode == INSERT:
-                new = insert_absent(store.read(name), stamp(rows, spec, stamp_col), list(spec.key))
-                before = len(store.live_parts(name))
-                store.append(name, new)
-                return name, _count_new_part(store, name, before)
-            scoped = rows.join(scope.withColumnRenamed("issue_id", spec.scope), spec.scope, "left_semi")
-            store.replace(name, scope, stamp(scoped, spec, stamp_col), spec.scope)
-            return name, None
-
-        inserted: dict[str, int] = {}
+                before = store.read(name).count()
+            if touched is not None and name not in SHARED_TABLES:
+                new = replace_children(store.read(name), touched, new, spec.scope)
+            store.write(name, new)
+            return name, store.read(name).count() - before if spec.mode == INSERT else 0
+
+        added: dict[str, int] = {}
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
             for group in WRITE_GROUPS:
-                for name, n in pool.map(write, group):
-                    if n is not None:
-                        inserted[name] = n
-        return inserted
+                added |= dict(pool.map(write, [name for name in group if name in rows]))
+        store.keep_pages(t.pages, batch)
+        return {name: n for name, n in added.items() if TABLES[name].mode == INSERT}
     finally:
-        for df in [*batch.values(), *shared]:
+        for df in [*rows.values(), *shared]:
             df.unpersist()
 
 
-def _count_new_part(store: TableStore, name: str, before: int) -> int:
-    parts = store.live_parts(name)
-    if len(parts) <= before:
-        return 0
-    return store.spark.read.parquet(parts[-1]).count()
-
-
 def stored_tables(store: TableStore) -> dict[str, DataFrame]:
     return {name: store.read(name) for name in SYNC_ORDER}
 
@@ -172,12 +186,12 @@ def table_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame
 
 def run_sync(
     t: Tracker, store: TableStore, runlog: RunLog | None = None, loaded_at: dt.datetime | None = None,
-    guard_versions: bool = False, pipeline: str = PIPELINE,
+    pipeline: str = PIPELINE, selected: DataFrame | None = None,
 ) -> dict[str, int]:
     """Apply one batch with a run-log row per attempt: Running at start, then Success or Failed."""
     log_id = runlog.start(pipeline, loaded_at) if runlog else None
     try:
-        inserted = apply(t, store, loaded_at, guard_versions=guard_versions)
+        inserted = apply(t, store, loaded_at, selected=selected)
     except Exception as exc:
         if runlog:
             runlog.finish(log_id, "Failed", 0, f"{type(exc).__name__}: {exc}", loaded_at)
@@ -210,6 +224,13 @@ def incremental_tracker(t: Tracker, as_of, days: int) -> Tracker:
     return sub
 
 
+def split_pages(t: Tracker, as_of, days: int) -> tuple[Tracker, Tracker]:
+    """The pages fetched before the window ``[as_of - days, as_of]``, and those fetched in it."""
+    now, fetched = as_of_literal(as_of), F.col("fetched_at")
+    start = now - F.make_dt_interval(F.lit(days))
+    return Tracker.from_pages(t.pages.filter(fetched < start)), Tracker.from_pages(t.pages.filter((fetched >= start) & (fetched <= now)))
+
+
 def selected_issues(t: Tracker) -> DataFrame:
     return t.latest.select("issue_id", "issue_key", "updated", issues.fstr(F.col("issue"), "status.name").alias("status"))
 
@@ -356,6 +377,3 @@ def replace_issue_labels(t: Tracker, cut="2026-01-01 00:00:00") -> DataFrame:
     scope = late.issue_objects.select("issue_id")
     return replace_children(target, scope, batch, "issue_id")
 
-
-def latest_of(df: DataFrame) -> DataFrame:
-    return latest_per_key(df, ["issue_id"], ["updated", "fetched_at", "extract_id"])

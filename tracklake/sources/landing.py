@@ -49,6 +49,13 @@ RECORD_KEYS = {
 PAGE_ID = ["table_name", "extract_id", "resource", "issue_key", "page_no"]
 
 
+# The layout that all three page tables share.
+PAGE_SCHEMA = (
+    "table_name STRING, extract_id BIGINT, resource STRING, issue_key STRING, page_no INT, "
+    "fetched_at TIMESTAMP_NTZ, landed_at TIMESTAMP_NTZ, http_status INT, body STRING"
+)
+
+
 def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed table ``{root}/{name}.parquet`` with its declared schema."""
     return spark.read.schema(LANDED_SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
