@@ -34,6 +34,14 @@ def test_personal_data(spark):
     assert [got[k] for k in (1, 2, 3, 4)] == [[]] * 4
 
 
+def test_accounts_end_where_their_country_says(spark):
+    # account numbers of public examples, in sentences made up for the test
+    account, spaced = "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"
+    texts = [f"{x}{after}" for x in (account, spaced) for after in (" Please pay", " BIC COBADEFF", " 2024", "", ", " + account)] + [account + "1", "DE88" + account[4:]]
+    got = {r.doc_id: [x.text for x in r.personal_data if x.kind == "iban"] for r in personal_data.find_personal_data(documents(spark, texts)).collect()}
+    assert got == {k: [x for x in (account, spaced) if x in text] if k < 4 or 5 <= k < 9 else [account] * 2 if k == 4 else [spaced, account] if k == 9 else [] for k, text in enumerate(texts)}
+
+
 def test_repeated_lines(spark):
     texts = ["one two three four\na\nb c\nd e f\n\nkept here", "x\na\nb c\n\nd e f\ny", "one two three four", None, "", "a\nq"]
     got = {r.doc_id: (r.text, r.lines_cut) for r in repeated_lines.without_repeated_lines(documents(spark, texts)).collect()}
