@@ -110,6 +110,15 @@ def test_one_bit_search_recall(vectors):
     assert len(found) == len(wanted) and len(found & wanted) >= 0.9 * len(wanted)
 
 
+@pytest.mark.parametrize("search", [exact_search.exact_top_k, one_bit_search.nearest])
+def test_repeated_queries_are_one(vectors, search):
+    _, table = vectors
+    queries = table.where("vec_id in (20, 40)")
+    larger = queries.selectExpr("vec_id", "transform(embedding, x -> x + 1) as embedding")
+    once, often = (sorted(map(tuple, search(x, table, 7).collect())) for x in (queries, queries.union(queries).union(larger)))
+    assert len(once) == 14 and often == once
+
+
 def test_mixing(spark):
     rng = random.Random(4)
     texts = [prose(rng, rng.randrange(1, 60)) for _ in range(600)] + [None, ""]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.llm.tables import stored
-from tracklake.llm.vector_blocks import best, block_pairs, same_width, top_of_row, unpacked, usable
+from tracklake.llm.vector_blocks import best, block_pairs, one_of_each, same_width, top_of_row, unpacked, usable
 
 SLICES = 4
 #: Query vectors that a task multiplies at once.
@@ -84,10 +84,11 @@ def exact_top_k(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     (the same ``vec_id``). Ties go to the smaller ``vec_id``; a query with fewer
     candidates gets them all. Vectors that are null or empty, or hold a null or
     a number that is not finite, take no part; the shorter of two vectors counts
-    as filled up with zeros. A repeated row is a candidate each time.
+    as filled up with zeros. A repeated row of ``vectors`` is a candidate each
+    time; a repeated query is one query, with the least of its vectors.
     """
     whole = F.transform("embedding", lambda x: F.floor(x * 64).cast("double"))
-    queries, vectors = (stored(usable(x).select("vec_id", whole.alias("embedding"))) for x in (queries, vectors))
+    queries, vectors = (stored(x.select("vec_id", whole.alias("embedding"))) for x in (one_of_each(usable(queries)), usable(vectors)))
     found = block_pairs(queries, vectors).mapInArrow(_cutoffs(k), "query_id long, cutoff double")
     cutoffs = stored(found.groupBy("query_id").agg(F.max("cutoff").alias("cutoff")))
     lead = F.coalesce("cutoff", F.lit(-(2.0**62)))  # fewer than k candidates in every block: all are collected

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.llm.tables import stored
-from tracklake.llm.vector_blocks import best, block_pairs, same_width, top_of_row, unpacked, usable
+from tracklake.llm.vector_blocks import best, block_pairs, one_of_each, same_width, top_of_row, unpacked, usable
 
 #: Standard deviations that the bounds lie from the estimate.
 SPREADS = 2.5
@@ -82,7 +82,8 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     rests on the codes. A vector is never compared with itself (the same
     ``vec_id``). Ties go to the smaller ``vec_id``. Vectors that are null, empty
     or zero, or hold a null or a number that is not finite, take no part; the
-    shorter of two vectors counts as filled up with zeros.
+    shorter of two vectors counts as filled up with zeros. A repeated query is one
+    query, with the least of its vectors.
     """
-    queries, vectors = (stored(usable(x).where(F.exists("embedding", lambda v: v != 0))) for x in (queries, vectors))
-    return best(block_pairs(queries, vectors).mapInArrow(_search(k), "query_id long, vec_id long, score double"), k)
+    queries, vectors = (usable(x).where(F.exists("embedding", lambda v: v != 0)) for x in (queries, vectors))
+    return best(block_pairs(stored(one_of_each(queries)), stored(vectors)).mapInArrow(_search(k), "query_id long, vec_id long, score double"), k)

@@ -30,6 +30,11 @@ def usable(vectors: DataFrame) -> DataFrame:
     )
 
 
+def one_of_each(queries: DataFrame) -> DataFrame:
+    """One row for each ``vec_id``: of several vectors the least, compared number by number."""
+    return queries.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+
+
 def _pack(most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
