@@ -7,6 +7,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tracklake.llm import exact_search, language, licenses, mixing, near_duplicates, one_bit_search, personal_data, pieces, quality, repeated_lines
 
@@ -119,6 +120,14 @@ def test_repeated_queries_are_one(vectors, search):
     assert len(once) == 14 and often == once
 
 
+def test_mixing_keeps_rows_without_id(spark):
+    rng = random.Random(8)
+    table = documents(spark, [prose(rng, 10) for _ in range(300)]).selectExpr("if(doc_id % 2 = 0, null, doc_id) as doc_id", "text", "source")
+    wanted = {r.source: r.target for r in mixing.mix_copies(table).select("source", "target").distinct().collect()}
+    got = {r.source: r.words for r in mixing.mixed(table).groupBy("source").agg(F.sum(mixing.word_count(F.col("text"))).alias("words")).collect()}
+    assert all(abs(got[source] - target) <= 10 for source, target in wanted.items())
+
+
 def test_mixing(spark):
     rng = random.Random(4)
     texts = [prose(rng, rng.randrange(1, 60)) for _ in range(600)] + [None, ""]

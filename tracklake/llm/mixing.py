@@ -52,20 +52,20 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     return weighted.select("source", "source_size", F.least(limit.cast("double"), F.col("weight") * F.lit(share)).alias("target"))
 
 
-def mix_copies(documents: DataFrame, seed: int = 0) -> DataFrame:
+def mix_copies(documents: DataFrame, seed: int = 0, carried: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id, source, size, source_size, target, copies`` for every row of ``documents``.
 
     ``copies`` is how often the mix holds the document. The same rows and seed
     always give the same copies. A null text has size 0; a null source is a
     source of its own, the last. A source without words has target 0 and no
-    copies. Equal rows may differ in their copies by one. Other columns are
-    ignored; an empty table gives an empty result.
+    copies. Equal rows may differ in their copies by one. Of the other columns,
+    those named in ``carried`` go along; an empty table gives an empty result.
     """
-    sized = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    sized = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), *carried))
     # a global sort gives each task one stretch of the line; the id that Spark gives a row holds task and place
     keys = ["source", "size", F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "spread"]
     lined = sized.withColumn("spread", F.monotonically_increasing_id()).repartitionByRange(*keys).sortWithinPartitions(*keys)
-    lined = stored(lined.select("doc_id", "source", "size", F.spark_partition_id().alias("stretch"), F.monotonically_increasing_id().alias("place")))
+    lined = stored(lined.select("doc_id", "source", "size", F.spark_partition_id().alias("stretch"), F.monotonically_increasing_id().alias("place"), *carried))
 
     stretches = stored(lined.groupBy("source", "stretch").agg(F.count(F.lit(1)).alias("rows"), F.min("place").alias("first"), F.sum("size").alias("words")))
     before = Window.partitionBy("source").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
@@ -78,7 +78,7 @@ def mix_copies(documents: DataFrame, seed: int = 0) -> DataFrame:
     each = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rank = F.col("earlier") + F.col("place") - F.col("first")
     ranked = lined.join(begins, F.col("source").eqNullSafe(F.col("s")) & (F.col("stretch") == F.col("t"))).select(
-        "doc_id", "source", "size", "source_size", "target", each.alias("each"), rank.alias("rank")
+        "doc_id", "source", "size", "source_size", "target", each.alias("each"), rank.alias("rank"), *carried
     )
 
     def crossed(offset: Column) -> Column:
@@ -90,11 +90,12 @@ def mix_copies(documents: DataFrame, seed: int = 0) -> DataFrame:
     nearest = F.array_min(F.array(*(F.struct(F.abs(F.col(f"words_{k}") - F.col("aim")), x.alias("offset")) for k, x in enumerate(offsets))))["offset"]
     chosen = stored(words.select(F.col("source").alias("s"), nearest.alias("offset")))
     return ranked.join(chosen, F.col("source").eqNullSafe(F.col("s"))).select(
-        "doc_id", "source", "size", "source_size", "target", crossed(F.col("offset")).alias("copies")
+        "doc_id", "source", "size", "source_size", "target", crossed(F.col("offset")).alias("copies"), *carried
     )
 
 
 def mixed(documents: DataFrame, seed: int = 0) -> DataFrame:
-    """``documents`` with each row as often as the mix holds it. Rows are told apart by ``doc_id``; none without one is taken."""
-    copies = mix_copies(documents, seed).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    return documents.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*documents.columns)
+    """``documents`` with each row as often as the mix holds it, whether it has a ``doc_id`` or not."""
+    numbered = stored(documents.withColumn("_row", F.monotonically_increasing_id()))
+    copies = mix_copies(numbered, seed, ("_row",)).where("copies > 0").select("_row", F.col("copies").alias("_copies"))
+    return numbered.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*documents.columns)
