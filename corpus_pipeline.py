@@ -23,9 +23,14 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates."""
+    """Keeps the document with the smallest id of each group of near-duplicates, and one row of each document.
+
+    Rows with the same id are one document; without an id, those with the same text.
+    """
     dropped = near_duplicates.near_duplicate_groups(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    left = docs.join(dropped, "doc_id", "left_anti")
+    text = F.when(F.col("doc_id").isNull(), F.sha2("text", 256))
+    return left.groupBy("doc_id", text.alias("_text")).agg(F.min(F.struct(*docs.columns)).alias("_row")).select("_row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

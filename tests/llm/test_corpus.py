@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tracklake.llm import exact_search, language, licenses, mixing, near_duplicates, one_bit_search, personal_data, pieces, quality, repeated_lines
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, score int"
@@ -128,6 +129,15 @@ def test_mixing_keeps_rows_without_id(spark):
     assert all(abs(got[source] - target) <= 10 for source, target in wanted.items())
 
 
+def test_one_row_of_each_document_stays(spark):
+    rng = random.Random(9)
+    a, b, c = (prose(rng, 30) for _ in range(3))
+    rows = [(1, a), (1, a), (2, a), (3, b), (3, b), (None, c), (None, c), (None, b + " more")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.keep_one_of_each_group(spark, table, "").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(1, a), (3, b), (None, c), (None, b + " more")], key=str)
+
+
 def test_mixing(spark):
     rng = random.Random(4)
     texts = [prose(rng, rng.randrange(1, 60)) for _ in range(600)] + [None, ""]
