@@ -44,6 +44,14 @@ def test_accounts_end_where_their_country_says(spark):
     assert got == {k: [x for x in (account, spaced) if x in text] if k < 4 or 5 <= k < 9 else [account] * 2 if k == 4 else [spaced, account] if k == 9 else [] for k, text in enumerate(texts)}
 
 
+def test_context_reaches_lists_and_words_after(spark):
+    # numbers made up for the test
+    numbers = [f"{k}-45-6789" for k in range(123, 131)]
+    texts = ["SSN " + ", ".join(numbers), ", ".join(numbers) + " are SSNs", f"{numbers[0]} (social security)", f"{numbers[0]} and {numbers[1]}", f"SSN {'x' * 50} {numbers[0]}"]
+    got = {r.doc_id: [x.text for x in r.personal_data] for r in personal_data.find_personal_data(documents(spark, texts)).collect()}
+    assert got == {0: numbers, 1: numbers, 2: numbers[:1], 3: [], 4: []}
+
+
 def test_repeated_lines(spark):
     texts = ["one two three four\na\nb c\nd e f\n\nkept here", "x\na\nb c\n\nd e f\ny", "one two three four", None, "", "a\nq"]
     got = {r.doc_id: (r.text, r.lines_cut) for r in repeated_lines.without_repeated_lines(documents(spark, texts)).collect()}

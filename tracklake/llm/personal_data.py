@@ -13,8 +13,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Characters before a span in which context words count.
+#: Characters before and after a span in which context words count.
 CONTEXT = 40
+#: What may stand between the entries of a list, which share their context.
+_BETWEEN = r"^(?:[\s,;/|&]|and|or){1,12}$"
 CONTEXT_BONUS = 0.3
 #: Spans of kinds that patterns alone can't establish need this score.
 MIN_SCORE = 0.6
@@ -109,25 +111,55 @@ def _valid(kind: str, text: Column) -> Column:
     }[kind]
 
 
+def _in_context(kind: Kind, parts: Column) -> Column:
+    """``parts`` with ``named``: whether a context word is near the span. Few spans fit into so many characters."""
+    most = CONTEXT // 5 + 1
+
+    def near(x: Column, k: Column) -> Column:
+        first = F.greatest(k - most, F.lit(0))
+        earlier = F.transform(F.slice(parts, first + 1, k - first), lambda y: F.concat(y["gap_end"], F.right(y["text"], F.lit(CONTEXT))))
+        later = F.transform(F.slice(parts, k + 2, F.lit(most)), lambda y: F.concat(y["gap_start"], F.coalesce(F.left(y["text"], F.lit(CONTEXT)), F.lit(""))))
+        before, after = F.right(F.concat(F.array_join(earlier, ""), x["gap_end"]), F.lit(CONTEXT)), F.left(F.array_join(later, ""), F.lit(CONTEXT))
+        named = F.lower(F.concat_ws("\n", before, after)).rlike(kind.context)
+        good = x["text"].isNotNull() & F.coalesce(_valid(kind.name, x["text"]), F.lit(False))
+        return F.struct(x["gap"].alias("gap"), x["text"].alias("text"), x["size"].alias("size"), x["listed"].alias("listed"), good.alias("good"), (good & named).alias("named"))
+
+    return F.transform(parts, near)
+
+
 def _spans(kind: Kind, order: int, text: Column) -> Column:
     """The confirmed spans of one kind, in order of their place."""
     parts = F.transform(
         F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(kind.pattern), 0).alias("found")),
-        lambda x: F.struct(F.length(x["gap"]).alias("gap"), F.substring(x["gap"], -CONTEXT, CONTEXT).alias("before"), x["found"].alias("text"), F.length(x["found"]).alias("size")),
+        lambda x: F.struct(
+            F.length(x["gap"]).alias("gap"), F.left(x["gap"], F.lit(CONTEXT)).alias("gap_start"), F.right(x["gap"], F.lit(CONTEXT)).alias("gap_end"),
+            F.lower(F.left(x["gap"], F.lit(CONTEXT))).rlike(_BETWEEN).alias("listed"), x["found"].alias("text"), F.length(x["found"]).alias("size"),
+        ),
     )
+    # an array of one, because a name for the parts keeps Spark from working them out again for each span
+    parts = F.transform(F.array(parts), lambda x: _in_context(kind, x))[0]
 
     def place(done: Column, x: Column) -> Column:
         start = done["end"] + x["gap"]
-        score = F.lit(kind.score) + F.when(F.lower(x["before"]).rlike(rf"(?:{kind.context})[^\n]*$"), CONTEXT_BONUS).otherwise(0.0)
-        span = F.struct(
-            start.alias("start"), F.lit(order).alias("order"), F.lit(kind.name).alias("kind"), (start + x["size"]).alias("end"), x["text"].alias("text"), F.least(score, F.lit(1.0)).alias("score")
+        joined = x["listed"] & done["good"]
+        span = F.struct(start.alias("start"), (start + x["size"]).alias("end"), x["text"].alias("text"), joined.alias("joined"), (x["named"] | (joined & done["named"])).alias("named"))
+        return F.struct(
+            (start + F.coalesce(x["size"], F.lit(0))).alias("end"), x["good"].alias("good"), (x["good"] & span["named"]).alias("named"),
+            F.when(x["good"], F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"),
         )
-        good = x["text"].isNotNull() & _valid(kind.name, x["text"]) & (F.lit(kind.always) | (score >= MIN_SCORE))
-        return F.struct((start + F.coalesce(x["size"], F.lit(0))).alias("end"), F.when(good, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
 
+    def pass_back(done: Column, x: Column) -> Column:
+        named = x["named"] | (done["joined"] & done["named"])
+        score = F.least(F.lit(kind.score) + F.when(named, CONTEXT_BONUS).otherwise(0.0), F.lit(1.0))
+        span = F.struct(x["start"].alias("start"), F.lit(order).alias("order"), F.lit(kind.name).alias("kind"), x["end"].alias("end"), x["text"].alias("text"), score.alias("score"))
+        kept = F.lit(kind.always) | (score >= MIN_SCORE)
+        return F.struct(x["joined"].alias("joined"), named.alias("named"), F.when(kept, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
+
+    no, located = F.lit(False), F.array().cast("array<struct<start:int,end:int,text:string,joined:boolean,named:boolean>>")
     none = F.array().cast("array<struct<start:int,order:int,kind:string,end:int,text:string,score:double>>")
-    located = F.aggregate(parts, F.struct(F.lit(0).alias("end"), none.alias("spans")), place)["spans"]
-    return F.when(text.rlike(kind.hint), located).otherwise(none)
+    forward = F.aggregate(parts, F.struct(F.lit(0).alias("end"), no.alias("good"), no.alias("named"), located.alias("spans")), place)["spans"]
+    scored = F.aggregate(F.reverse(forward), F.struct(no.alias("joined"), no.alias("named"), none.alias("spans")), pass_back)["spans"]
+    return F.when(text.rlike(kind.hint), scored).otherwise(none)
 
 
 def find_personal_data(rows: DataFrame, text: str = "text", out: str = "personal_data") -> DataFrame:
