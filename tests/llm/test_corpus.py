@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tracklake.llm import exact_search, language, licenses, mixing, near_duplicates, one_bit_search, personal_data, pieces, quality, repeated_lines
+from tracklake.llm import exact_search, language, license_templates, licenses, mixing, near_duplicates, one_bit_search, personal_data, pieces, quality, repeated_lines
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, score int"
 
@@ -179,8 +179,22 @@ def test_pieces_round_trip(spark):
 def test_licenses(spark):
     rng = random.Random(6)
     apache = "Licensed under the Apache License, Version 2.0."
-    long_notice = licenses.NOTICES[4][1]
+    long_notice = license_templates.HEADERS[4][1]
     changed = long_notice.replace("redistribute", "share")
     texts = [f"{prose(rng, 31)} {apache} {prose(rng, 9)} {apache}", f"{prose(rng, 50)}\n{changed}", apache[:20], None, prose(rng, 300)]
     got = sorted((r.doc_id, r.license, r.first_word) for r in licenses.license_notices(documents(spark, texts)).collect())
     assert got == [(0, "Apache-2.0", 31), (0, "Apache-2.0", 47), (1, "GPL-2.0", 50)]
+
+
+def test_licenses_are_told_apart(spark):
+    rng = random.Random(7)
+    full = dict(license_templates.notices()[::-1]) | {x: t for x, t in license_templates.notices() if len(t) > 500}
+    header = license_templates.HEADERS[4][1].replace("software; you", "software: you").replace("Foundation; either version 2", "Foundation, either version 3")
+    short = {
+        "MIT": "Licensed under the MIT License", "CC-BY-SA-4.0": "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", "ISC": "released under the ISC license",
+        "AGPL-3.0": "under the terms of the GNU Affero General Public License, version 3", "GPL": "distributed under the GNU General Public License", "GPL-3.0": header,
+    }
+    wanted = [*short.items(), *((x, full[x]) for x in ("BSD-2-Clause", "BSD-3-Clause", "MIT", "0BSD", "ISC", "LGPL-2.1", "GPL-3.0", "AGPL-3.0", "MPL-2.0"))]
+    texts = [f"{prose(rng, 20)} {text} {prose(rng, 20)}" for _, text in wanted]
+    got = sorted((r.doc_id, r.license, r.first_word) for r in licenses.license_notices(documents(spark, texts)).collect())
+    assert [x[:2] for x in got] == [(k, license) for k, (license, _) in enumerate(wanted)]
