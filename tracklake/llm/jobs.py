@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.llm import exact_search, language, licenses, mixing, near_duplicates, one_bit_search, personal_data, pieces, quality, repeated_lines
+from tracklake.llm import collocations, exact_search, language, licenses, mixing, near_duplicates, one_bit_search, personal_data, pieces, quality, repeated_lines, toxicity, whitening
 from tracklake.llm.tables import fold, read_table
 
 #: One vector in so many is a query.
@@ -84,3 +84,20 @@ def sampled_pieces(spark: SparkSession, root: str, model: str | None = None) ->
 def license_report(spark: SparkSession, root: str) -> DataFrame:
     """Every license notice found in the documents."""
     return licenses.license_notices(read_table(spark, root, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 best collocations of each language, out of phrases that occur 100 times."""
+    return collocations.collocations(read_table(spark, root, "documents"))
+
+
+def toxicity_report(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score for each document, learned without the third of the labels that ``held_out`` marks."""
+    documents, held_out = read_table(spark, root, "documents"), fold("doc_id", 3) == 1
+    scored = toxicity.toxicity(documents, read_table(spark, root, "labels").where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "toxic_words")
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The first 32 whitened components of every vector."""
+    return whitening.whitened_components(read_table(spark, root, "embeddings"))
