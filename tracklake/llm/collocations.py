@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,9 +34,13 @@ LOWERED = 1 / 3
 
 _MAP_BITS = 26
 #: Occurrences that a task gathers before it adds up equal ones.
-_GATHERED = 1 << 22
+_GATHERED = 1 << 21
+#: Bytes of text that a task takes apart at once.
+_SLICE = 1 << 21
 _ENDS = np.arange(256, dtype=np.uint8)
 _ENDS[list(b".,;:!?\n\v\f\r")] = 10
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
 _NEXT = np.uint64(0x9E3779B97F4A7C15)
 _LENGTH = np.uint64(7)
 
@@ -68,11 +73,12 @@ class Words:
 
     def __init__(self, texts: pa.Array, langs: np.ndarray):
         data, at = utf8(texts)
+        data, at = data[at[0] : at[-1]], at - at[0]
         self.data = _ENDS[data]
         self.hashes, self.firsts, self.lengths = words(self.data, at)
         self.text = np.searchsorted(at, self.firsts, "right") - 1
         self.lang = langs.view(np.uint64)[self.text]
-        self.piece = np.cumsum((self.data >= 10) & (self.data <= 13), dtype=np.int64)[self.firsts] + self.text if len(self.firsts) else self.text
+        self.piece = np.cumsum((self.data >= 10) & (self.data <= 13), dtype=np.int32)[self.firsts] + self.text if len(self.firsts) else self.text
 
     def phrases(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each length from 0: the hash of the phrase that begins at each word (its last bits are the length), and whether it ends in the same piece."""
@@ -82,9 +88,11 @@ class Words:
                 run = mix(run[: max(0, len(self.hashes) - length + 1)] * _NEXT + self.hashes[length - 1 :])
             yield length, mix(run ^ self.lang[: len(run)]) & ~_LENGTH | np.uint64(length), self.piece[: len(run)] == self.piece[max(0, length - 1) :][: len(run)]
 
-    def text_of(self, first: int, length: int) -> str:
-        spans = (slice(self.firsts[k], self.firsts[k] + self.lengths[k]) for k in range(first, first + length))
-        return b" ".join(self.data[x].tobytes().lower() for x in spans).decode()
+    def texts(self) -> pa.Array:
+        """All words, in lower case."""
+        written = (self.data != 32) & ((self.data < 9) | (self.data > 13))
+        ends = np.append(0, np.cumsum(self.lengths)).astype(np.int32)
+        return pa.StringArray.from_buffers(len(self.lengths), pa.py_buffer(ends), pa.py_buffer(_LOWER[self.data[written]]))
 
 
 def _border(found: Words, known: PhraseSet, known_to: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -103,7 +111,7 @@ def _counter(lengths: Iterable[int], known: PhraseSet, known_to: int, before: Ph
 
     def count(batches: Batches) -> Batches:
         gathered, size = [], 0
-        for batch in (part for whole in batches for part in slices(whole, "text")):
+        for batch in (part for whole in batches for part in slices(whole, "text", _SLICE)):
             found = Words(batch.column("text"), batch.column("lang").to_numpy())
             counted = (possible for _, _, possible in _border(found, before, known_to)) if before else None
             for length, phrases, possible in _border(found, known, known_to):
@@ -132,13 +140,17 @@ def _named(texts: DataFrame, frequent: DataFrame) -> DataFrame:
     wanted = PhraseSet(frequent)
 
     def name(batches: Batches) -> Batches:
-        for batch in (part for whole in batches for part in slices(whole, "text")):
+        done = np.zeros(0, np.uint64)
+        for batch in (part for whole in batches for part in slices(whole, "text", _SLICE)):
             found = Words(batch.column("text"), batch.column("lang").to_numpy())
+            texts = found.texts()
             for length, phrases, whole in found.phrases():
                 at = np.flatnonzero(whole & wanted.has(phrases))
                 own, first = np.unique(phrases[at], return_index=True)
-                at = at[first]
-                names = pa.array([found.text_of(k, length) for k in at], pa.string())
+                new = ~np.isin(own, done, assume_unique=True)
+                own, at = own[new], at[first[new]]
+                done = np.union1d(done, own)
+                names = pc.binary_join_element_wise(*(texts.take(pa.array(at + k)) for k in range(length)), " ") if length else pa.array([""] * len(at), pa.string())
                 yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), batch.column("lang_name").take(pa.array(found.text[at])), names], names=["phrase", "lang", "words"])
 
     found = texts.mapInArrow(name, "phrase long, lang string, words string").join(frequent.select("phrase"), "phrase", "left_semi")
