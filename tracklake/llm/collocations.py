@@ -136,7 +136,7 @@ def _counts(texts: DataFrame, lengths: Iterable[int], least: float, known: Phras
 
 
 def _named(texts: DataFrame, frequent: DataFrame) -> DataFrame:
-    """``phrase, lang, words``: the words of the phrases that ``frequent`` holds, where they occur in ``texts``."""
+    """``phrase, lang, words``: the words of the phrases that ``frequent`` holds, and of a few others, where they occur in ``texts``."""
     wanted = PhraseSet(frequent)
 
     def name(batches: Batches) -> Batches:
@@ -153,7 +153,7 @@ def _named(texts: DataFrame, frequent: DataFrame) -> DataFrame:
                 names = pc.binary_join_element_wise(*(texts.take(pa.array(at + k)) for k in range(length)), " ") if length else pa.array([""] * len(at), pa.string())
                 yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), batch.column("lang_name").take(pa.array(found.text[at])), names], names=["phrase", "lang", "words"])
 
-    found = texts.mapInArrow(name, "phrase long, lang string, words string").join(frequent.select("phrase"), "phrase", "left_semi")
+    found = texts.mapInArrow(name, "phrase long, lang string, words string")
     return stored(found.groupBy("phrase").agg(F.min(F.struct("lang", "words")).alias("named")).select("phrase", "named.*"))
 
 
