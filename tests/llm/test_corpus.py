@@ -52,11 +52,31 @@ def test_context_reaches_lists_and_words_after(spark):
     assert got == {0: numbers, 1: numbers, 2: numbers[:1], 3: [], 4: []}
 
 
-def test_repeated_lines(spark):
-    texts = ["one two three four\na\nb c\nd e f\n\nkept here", "x\na\nb c\n\nd e f\ny", "one two three four", None, "", "a\nq"]
-    got = {r.doc_id: (r.text, r.lines_cut) for r in repeated_lines.without_repeated_lines(documents(spark, texts)).collect()}
-    assert got == {0: (texts[0], 0), 1: ("x\n\ny", 3), 2: ("", 1), 3: (None, 0), 4: ("", 0), 5: ("a\nq", 0)}
-    assert repeated_lines.without_repeated_lines(documents(spark, texts).limit(0)).count() == 0
+def passages_cut(texts):
+    """Every run of lines with 50 words that has begun before, looked up one by one."""
+    first, gone = {}, {}
+    for doc, text in enumerate(texts):
+        lines = [(k, x, len(x.split())) for k, x in enumerate((text or "").split("\n")) if x.split()]
+        for begin in range(len(lines)):
+            for end in range(begin + 1, len(lines) + 1):
+                run = lines[begin:end]
+                if sum(x[2] for x in run) >= 50 and first.setdefault(tuple(x[1] for x in run), (doc, begin)) != (doc, begin):
+                    gone.setdefault(doc, set()).update(x[0] for x in run)
+    return {k: (x if k not in gone else "\n".join(y for n, y in enumerate(x.split("\n")) if n not in gone[k]), len(gone.get(k, ()))) for k, x in enumerate(texts)}
+
+
+def test_repeated_passages_against_all_runs(spark):
+    rng = random.Random(10)
+    known = [prose(rng, rng.choice([1, 2, 5, 12, 30])) for _ in range(60)] + ["", " \t"]
+    texts = [None, "", prose(rng, 60), "\n".join(["la la"] * 70)]
+    for _ in range(40):  # stretches of the same lines, now and then with others between
+        begin = rng.randrange(50)
+        texts.append("\n".join(known[begin : begin + rng.randrange(1, 25)] + [prose(rng, 9)] * rng.randrange(3) + known[: rng.randrange(12)]))
+    texts += [texts[2], '"Yes," she said to him.\n' + prose(rng, 20), '"Yes," she said to him.', "\n".join(f"w{k}" for k in range(200)), "\n".join(f"w{k}" for k in range(10, 200))]
+    table = documents(spark, texts).selectExpr("*", "doc_id as doc", "text as version", "'x' as lines_cut")
+    got = {r.doc_id: (r.text, r.lines_cut) for r in repeated_lines.without_repeated_lines(table).collect()}
+    assert got == passages_cut(texts) and got[max(got)] == ("", 190) and sum(x[1] > 0 for x in got.values()) > 15
+    assert repeated_lines.without_repeated_lines(table.limit(0)).count() == 0
 
 
 def test_quality_learns_shouting(spark):

@@ -8,22 +8,29 @@ round handles the repeated runs alone, and a distributed sort hands out the
 ranks. Suffixes of equal rank are an interval of the suffix array whose longest
 common prefix is at least that long.
 
-A run counts as repeated from ``MIN_WORDS`` words. For each line, the shortest
-runs of that many words that begin or end with it are looked up among the
-intervals; together they cover every maximal repeated run exactly. The first
-copy of a run stays, by order of ``doc_id`` and line; the lines of later copies go.
+Only passages are deleted: runs of ``MIN_WORDS`` words, so that headings, dialogue
+and other lines that many texts share stay. A line goes if a run with so many
+words that holds it has occurred before, by order of ``doc_id`` and line. For that
+each line names the shortest passage that begins and the shortest that ends with
+it; the passages that a maximal repeated run consists of cover it exactly. Prefixes
+are doubled until none occurs twice or no shortest passage has more lines.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.llm.mixing import word_count
 from tracklake.llm.tables import stored
 
-#: Words of the shortest run that is deleted. A run of so many words has so many lines at most.
-MIN_WORDS = 4
+#: Words of the shortest run that is deleted: about a paragraph. Texts share shorter runs by chance or
+#: custom, and more of them the more texts there are. A run of so many words has so many lines at most.
+MIN_WORDS = 50
+#: Lines that are looked at first for the shortest passage from a line.
+_FEW = 4
 
 _LAST = (1 << 63) - 1
 
@@ -43,13 +50,16 @@ def _line_ids(documents: DataFrame) -> DataFrame:
         )
         return F.when(words["words"] >= MIN_WORDS, words["lines"])
 
+    def near(run_of: Callable[[int], Column]) -> Column:
+        return F.coalesce(shortest(run_of(_FEW)), shortest(run_of(MIN_WORDS)))
+
     def described(x: Column, k: Column) -> Column:
-        ahead, back = F.slice("lines", k + 1, F.lit(MIN_WORDS)), F.slice("lines", F.greatest(k - MIN_WORDS + 2, F.lit(1)), F.least(k + 1, F.lit(MIN_WORDS)))
         long_enough = x["words"] >= MIN_WORDS
+        ahead = near(lambda most: F.slice("lines", k + 1, F.lit(most)))
+        back = near(lambda most: F.reverse(F.slice("lines", F.greatest(k - most + 2, F.lit(1)), F.least(k + 1, F.lit(most)))))
         return F.struct(
-            k.alias("place"), x["line"].alias("line"), x["id"].alias("id"),
-            F.when(long_enough, 1).otherwise(shortest(ahead)).alias("ahead"), F.when(long_enough, 1).otherwise(shortest(F.reverse(back))).alias("back"),
-            (F.exists(ahead, lambda y: y["words"] < MIN_WORDS) | F.exists(back, lambda y: y["words"] < MIN_WORDS)).alias("by_short"),
+            k.alias("place"), x["line"].alias("line"), x["id"].alias("id"), x["words"].alias("words"),
+            F.when(long_enough, 1).otherwise(ahead).alias("ahead"), F.when(long_enough, 1).otherwise(back).alias("back"),
         )
 
     # the outer form, because Spark would describe all lines twice more to filter the rows of the inner one beforehand
@@ -71,19 +81,21 @@ def _later_copies(runs: DataFrame, *interval: str) -> DataFrame:
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
-    """``doc, version, line``: the lines to delete, by the text's id and hash and the number of the line from 0."""
+    """``doc, version, line, words, cut``: lines that have occurred before, and whether they are part of a passage that has.
+
+    A text is named by its id and hash, a line by its number from 0.
+    """
     lines = stored(_line_ids(documents))
     suffixes = stored(lines.join(_ranked(lines, "id"), "id").withColumnRenamed("new_rank", "rank").drop("id"))
-    gone = _later_copies(suffixes.where("ahead = 1"), "rank").select("doc", "version", "line")
+    seen = stored(_later_copies(suffixes, "rank").select("doc", "version", "line", "words", F.expr("ahead <=> 1").alias("cut")))
 
-    # runs of several lines begin or end with a short line, so only the lines around those need longer prefixes
-    text, state = ["doc", "version"], suffixes.where("by_short")
-    places = state.select(*text, "place", "line")
-    runs = stored(state.where("ahead > 1").select(*text, "place", F.col("ahead").alias("lines")).union(
-        state.where("back > 1").select(*text, F.col("place") - F.col("back") + 1, "back")
+    text = ["doc", "version"]
+    places = suffixes.select(*text, "place", "line", "words")
+    runs = stored(suffixes.where("ahead > 1").select(*text, "place", F.col("ahead").alias("lines")).union(
+        suffixes.where("back > 1").select(*text, F.col("place") - F.col("back") + 1, "back")
     ).distinct())
-    state, length = state.select(*text, "place", "rank"), 1
-    while length * 2 <= MIN_WORDS:
+    state, length = suffixes.select(*text, "place", "rank"), 1
+    while length * 2 <= MIN_WORDS and not state.isEmpty():
         pairs = state.join(state.select(*text, (F.col("place") - length).alias("place"), F.col("rank").alias("next")), [*text, "place"])
         state = stored(pairs.join(_ranked(pairs, "rank", "next"), ["rank", "next"]).select(*text, "place", F.col("new_rank").alias("rank")))
         length *= 2
@@ -91,21 +103,34 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         end = state.select(*text, (F.col("place") + length).alias("end"), F.col("rank").alias("last_rank"))
         named = runs.where(F.col("lines").between(length, length * 2 - 1)).join(state, [*text, "place"]).withColumn("end", F.col("place") + F.col("lines")).join(end, [*text, "end"])
         later = _later_copies(named, "lines", "rank", "last_rank").select(*text, F.explode(F.sequence("place", F.col("end") - 1)).alias("place"))
-        gone = gone.union(later.join(places, [*text, "place"]).select(*text, "line"))
-    return gone.distinct()
+        seen = seen.union(later.join(places, [*text, "place"]).select(*text, "line", "words", F.lit(True)))
+    return seen.groupBy(*text, "line", "words").agg(F.max("cut").alias("cut"))
+
+
+_ADDED = ("lines_cut", "words_cut", "words_seen")
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
-    """``documents`` with later copies of repeated runs of lines cut from ``text``; adds ``lines_cut``, their number.
+    """``documents`` with later copies of repeated passages cut from ``text``.
+
+    Adds ``lines_cut`` and ``words_cut``, how much that was, and ``words_seen``, the
+    words of all lines that have occurred before, cut or not.
 
     Null and empty texts stay as they are, and so do lines without words. Rows
     with equal ``doc_id`` and text stay equal: neither is the later one. A text of
-    which nothing is left is empty. Other columns are kept as they are.
+    which nothing is left is empty, and an empty table stays empty. Other columns
+    are kept as they are, but for those of the names added.
     """
-    cut = repeated_lines(documents).groupBy("doc", "version").agg(F.collect_list("line").alias("_cut"))  # at most the lines of one text
-    keyed = documents.withColumns({"_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)), "_version": F.xxhash64("text")})
-    joined = keyed.join(cut, (F.col("_doc") == F.col("doc")) & (F.col("_version") == F.col("version")), "left")
+    cut = F.col("cut")
+    found = repeated_lines(documents).groupBy(F.col("doc").alias("_doc"), F.col("version").alias("_version")).agg(
+        F.collect_list(F.when(cut, F.col("line"))).alias("_cut"),  # at most the lines of one text
+        F.sum(F.when(cut, F.col("words"))).alias("_words_cut"), F.sum("words").alias("_words_seen"),
+    )
+    keyed = documents.drop(*_ADDED).withColumns({"_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)), "_version": F.xxhash64("text")})
     lines = F.split("text", "\n", -1)
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_cut")
-    text = F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda k: F.get(lines, k)), "\n"))
-    return joined.withColumns({"text": text, "lines_cut": F.coalesce(F.size("_cut"), F.lit(0))}).select(*(c for c in documents.columns if c != "lines_cut"), "lines_cut")
+    text = F.when(F.size("_cut") > 0, F.array_join(F.transform(left, lambda k: F.get(lines, k)), "\n")).otherwise(F.col("text"))
+    return keyed.join(found, ["_doc", "_version"], "left").select(
+        *(text.alias(c) if c == "text" else F.col(f"`{c}`") for c in documents.columns if c not in _ADDED),
+        F.coalesce(F.size("_cut"), F.lit(0)).alias("lines_cut"), F.coalesce("_words_cut", F.lit(0)).alias("words_cut"), F.coalesce("_words_seen", F.lit(0)).alias("words_seen"),
+    )
