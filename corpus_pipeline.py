@@ -6,20 +6,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.llm import mixing, near_duplicates, pieces, quality, repeated_lines
+from tracklake.llm.mixing import word_count
 from tracklake.llm.tables import read_table, stored
 
 
+#: A text is a near copy, and goes as a whole, if it repeats a passage and so large a share of its words is in
+#: lines that occur before. What the cuts would leave of it are the few places where it differs.
+COPIED = 0.75
+
+
+def _apart(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``doc_id`` and ``text`` next to the other columns under names that no stage uses, and what those stand for."""
+    names = {f"_kept_{k}": c for k, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    return docs.select("doc_id", "text", *(F.col(f"`{c}`").alias(k) for k, c in names.items())), names
+
+
+def _together(docs: DataFrame, names: dict[str, str], like: DataFrame) -> DataFrame:
+    """The columns of ``like`` again, in their order."""
+    held = {c: k for k, c in names.items()}
+    return docs.select(*(F.col(held.get(c, c)).alias(c) for c in like.columns))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that the quality classifier rejects. It learns from all labels."""
     weights, intercept = quality.train(stored(quality.training_rows(docs, read_table(spark, sf_dir, "labels"))))
-    return quality.with_scores(docs, weights, intercept).where("score >= 0.5").select(*docs.columns)
+    held, names = _apart(docs)
+    return _together(quality.with_scores(held, weights, intercept).where("score >= 0.5"), names, docs)
 
 
-def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts later copies of repeated runs of lines. A document that was nothing but such copies goes."""
-    cut = repeated_lines.without_repeated_lines(docs)
-    emptied = (F.col("lines_cut") > 0) & ~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    return cut.where(~emptied).withColumn("n_chars", F.when(F.col("lines_cut") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(*docs.columns)
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cuts later copies of repeated passages. Near copies go, so that no scraps of them stay."""
+    held, names = _apart(docs)
+    cut = repeated_lines.without_repeated_lines(held)
+    words = word_count(F.col("text")) + F.col("words_cut")
+    left = cut.where(~((F.col("words_cut") > 0) & (F.col("words_seen") >= COPIED * words)))
+    for held_name in (k for k, c in names.items() if c == "n_chars"):
+        left = left.withColumn(held_name, F.when(F.col("lines_cut") > 0, F.length("text")).otherwise(F.col(held_name)))
+    return _together(left, names, docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +69,7 @@ def to_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 STAGES = [
     ("quality", keep_good),
-    ("repeated lines", cut_repeated_lines),
+    ("repeated lines", cut_repeated_passages),
     ("near-duplicates", keep_one_of_each_group),
     ("source mix", mix_sources),
     ("pieces", to_pieces),
