@@ -16,7 +16,7 @@ from tracklake.functions.json_values import value_text
 from tracklake.functions.times import utc_timestamp
 from tracklake.operators import audits
 from tracklake.operators.writes import TableStore
-from tracklake.plans import analytics, children, issues, models, monitoring, pages, safety, sync
+from tracklake.plans import analytics, children, history, issues, models, monitoring, pages, resync, safety, sync
 from tracklake.plans.model import Tracker
 from tracklake.plans.runlog import RunLog
 from tracklake.session import configure, scratch_root
@@ -167,6 +167,9 @@ def incremental_sync(spark, root, as_of=AS_OF, days=1):
     return selected
 
 
+def resync_stored_tables(spark, root): return resync.resync_stored_tables(_t(spark, root), TableStore(spark, f"{scratch_root(spark)}/tables"))
+def upgrade_stored_issues(spark, root): return resync.upgrade_stored_issues(_t(spark, root), scratch_root(spark))
+def missing_child_records(spark, root): return history.missing_child_records(_t(spark, root))
 def overlap_replay(spark, root): return sync.overlap_replay(_t(spark, root))
 def sync_counts(spark, root): return sync.sync_counts(_t(spark, root))
 def upsert_issues(spark, root): return sync.upsert_issues(_t(spark, root))
@@ -204,6 +207,8 @@ def publish_tables(spark, root):
 
 
 # ---------------------------------------------------------- analytics
+def issue_version_history(spark, root): return history.issue_version_history(_t(spark, root))
+def sprint_burndown(spark, root): return history.sprint_burndown(_t(spark, root), AS_OF)
 def status_dwell_times(spark, root): return analytics.status_dwell_times(children.issue_status_history(_t(spark, root)))
 def cycle_time_by_project(spark, root): return analytics.cycle_time_by_project(issues.issues(_t(spark, root)))
 def approx_cycle_time_quantiles(spark, root): return analytics.approx_cycle_time_quantiles(issues.issues(_t(spark, root)))
