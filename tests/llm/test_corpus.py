@@ -181,10 +181,10 @@ def test_mixing(spark):
 def test_languages(spark):
     rng = random.Random(5)
     vocabulary = {"xx": ("kala", "meri", "talo", "sana"), "yy": ("brzk", "vltn", "strc", "prst")}
-    texts = [" ".join(rng.choices(vocabulary["xx" if k % 2 else "yy"], k=30)) for k in range(80)] + [None, "12 34 !", ""]
-    table = documents(spark, texts, ["xx" if k % 2 else "yy" for k in range(80)] + [None] * 3)
+    texts = [" ".join(rng.choices(vocabulary["xx" if k % 2 else "yy"], k=30)) for k in range(80)] + [None, "12 34 !", "", "½ ²"]
+    table = documents(spark, texts, ["xx" if k % 2 else "yy" for k in range(80)] + [None] * 4)
     got = {r.doc_id: r.lang_pred for r in language.languages(table, table.where("doc_id < 60")).collect()}
-    assert got == {k: "und" if k >= 80 else "xx" if k % 2 else "yy" for k in range(83)}
+    assert got == {k: "und" if k >= 80 else "xx" if k % 2 else "yy" for k in range(84)}
 
 
 def test_pieces_round_trip(spark):

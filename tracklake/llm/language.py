@@ -34,7 +34,7 @@ SAMPLE_PER_LANGUAGE = 1500
 REJECT_BEYOND = 0.999
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTERS = re.compile(r"[^\W\d_]")  # and numbers such as one half
 #: Letters as lower case, all else as a space; bytes of other alphabets stay.
 _FOLD = np.full(256, 32, np.uint32)
 _FOLD[97:123] = _FOLD[65:91] = np.arange(97, 123)
@@ -108,7 +108,7 @@ def predictor(idf: np.ndarray, names: list[str], centres: np.ndarray, least: np.
             for k in range(0, len(batch), 256):
                 part = batch.slice(k, 256)
                 texts = part.column("text")
-                lettered = np.array([bool(x) and _LETTER.search(x) is not None for x in texts.to_pylist()], bool)
+                lettered = np.array([any(y[0].isalpha() for y in _LETTERS.finditer(x or "")) for x in texts.to_pylist()], bool)
                 if len(names):
                     cosines = unit(np.log1p(trigram_counts(texts)) * idf) @ centres.T
                     best = cosines.argmax(axis=1)
