@@ -82,10 +82,23 @@ def test_write_modes(spark):
     assert {(r.issue_id, r.label) for r in replace_children(labels, scope, empty, "issue_id").collect()} == {(2, "c")}
 
 
-def test_overlap_replay_never_regresses(spark):
+def test_overlap_replay_against_applying_run_by_run(spark):
     t = Tracker.from_path(spark, data_dir("odd"))
-    stale = sync.overlap_replay(t)
-    assert stale.filter(F.col("stored_updated") <= F.col("updated")).count() == 0
+    store = TableStore(spark, os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "tables"))
+    got = {tuple(r) for r in sync.overlap_replay(t, store).collect()}
+    starts = {r.extract_id: r.start for r in t.search.groupBy("extract_id").agg(F.min("fetched_at").alias("start")).collect()}
+    newest = {(r.extract_id, r.issue_id): r.updated for r in t.issue_objects.groupBy("extract_id", "issue_id").agg(F.max("updated").alias("updated")).collect()}
+    stored, skipped = {}, set()
+    for run, number in sorted(newest, key=lambda k: (starts[k[0]], k)):
+        updated = newest[run, number]
+        if number in stored and stored[number] > updated:
+            skipped.add((run, number, updated, stored[number]))
+        else:
+            stored[number] = updated
+    assert got == skipped
+    for name in ("issues", "issue_labels", "issue_sprints"):
+        want = sync.build_tables(t, [name])[name]
+        assert sorted(map(repr, store.read(name).select(*want.columns).collect())) == sorted(map(repr, want.collect())), name
 
 
 def test_split_runs_rebuild_the_same_issues(spark):

@@ -73,7 +73,15 @@ def fix_versions(spark, root): return issues.fix_versions(_t(spark, root))
 def components(spark, root): return issues.components(_t(spark, root))
 def sprints(spark, root): return issues.sprints(_t(spark, root))
 def field_by_name(spark, root): return issues.field_by_name(_t(spark, root))
-def issue_changelog(spark, root): return children.issue_changelog(_t(spark, root))
+
+
+def issue_changelog(spark, root):
+    """The changelog table; entries that it can't hold as they are go to a table of their own for inspection."""
+    t = _t(spark, root)
+    children.broken_changelog_entries(t).write.parquet(f"{scratch_root(spark)}/rejected_entries")
+    return children.issue_changelog(t)
+
+
 def issue_status_history(spark, root): return children.issue_status_history(_t(spark, root))
 def comments(spark, root): return children.comments(_t(spark, root))
 def worklogs(spark, root): return children.worklogs(_t(spark, root))
@@ -170,7 +178,7 @@ def incremental_sync(spark, root, as_of=AS_OF, days=1):
 def resync_stored_tables(spark, root): return resync.resync_stored_tables(_t(spark, root), TableStore(spark, f"{scratch_root(spark)}/tables"))
 def upgrade_stored_issues(spark, root): return resync.upgrade_stored_issues(_t(spark, root), scratch_root(spark))
 def missing_child_records(spark, root): return history.missing_child_records(_t(spark, root))
-def overlap_replay(spark, root): return sync.overlap_replay(_t(spark, root))
+def overlap_replay(spark, root): return sync.overlap_replay(_t(spark, root), TableStore(spark, f"{scratch_root(spark)}/tables"))
 def sync_counts(spark, root): return sync.sync_counts(_t(spark, root))
 def upsert_issues(spark, root): return sync.upsert_issues(_t(spark, root))
 def insert_new_comments(spark, root): return sync.insert_new_comments(_t(spark, root))

@@ -52,6 +52,17 @@ def _items(entries: DataFrame) -> DataFrame:
     ).filter(F.col("changelog_id").isNotNull())
 
 
+def broken_changelog_entries(t: Tracker) -> DataFrame:
+    """Changelog entries that no table can hold as they are: without an id, or created at a time that can't be read."""
+    r = F.col("rec")
+    created = vstr(r, "$.created")
+    entries = t.child_records("changelog").select(
+        "issue_id", "issue_key", *LANDING_ORDER, vstr(r, "$.id").alias("changelog_id"), created.alias("created"), utc_timestamp(created).isNull().alias("no_time"), F.to_json(r).alias("entry")
+    )
+    reason = F.when(F.col("changelog_id").isNull(), "no id").when(F.col("no_time"), "no readable time")
+    return entries.withColumn("reason", reason).where("reason is not null").drop("no_time")
+
+
 CHANGELOG_COLUMNS = [
     "issue_id", "issue_key", "changelog_id", "item_index", "field_name", "field_type", "from_value",
     "from_string", "to_value", "to_string", "author_account_id", "author_name", "changed_at",

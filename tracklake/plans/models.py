@@ -44,7 +44,7 @@ def report_type_classifier(t: Tracker, lookup: DataFrame) -> DataFrame:
         return empty
     indexer = StringIndexer(inputCol="safety_report_type", outputCol="label", handleInvalid="keep").fit(labelled)
     pipeline = Pipeline(stages=[
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\W+", toLowercase=True),
+        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"(?U)\W+", toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 18),
         IDF(inputCol="tf", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01, family="multinomial"),

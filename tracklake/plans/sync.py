@@ -19,7 +19,7 @@ from functools import reduce
 from typing import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracklake.functions.times import as_of_literal
@@ -37,7 +37,7 @@ from tracklake.plans import children, issues
 from tracklake.plans.model import ISSUE_VERSIONS_SQL, Tracker, run_order
 from tracklake.plans.pages import quarantine_failed_pages as rejected_pages
 from tracklake.plans.runlog import RunLog
-from tracklake.tables import INSERT, INSERT_TABLES, REPLACE, SYNC_ORDER, TABLES, UPSERT
+from tracklake.tables import INSERT, INSERT_TABLES, REFERENCES, REPLACE, SYNC_ORDER, TABLES, UPSERT
 
 Builder = Callable[[Tracker], DataFrame]
 
@@ -150,7 +150,14 @@ def apply(
         dups = audits.check_unique(rows).limit(20).collect()
         if dups:
             raise DuplicateKeys(f"batch repeats keys, the first 20 being {[tuple(r) for r in dups]}")
-        rejected_pages(t).write.mode("overwrite").parquet(f"{store.root}/rejected_pages/batch={batch}")
+        # broken references and records are kept apart for inspection; they don't stop the sync
+        reports = {"rejected_pages": rejected_pages(t)}
+        if any(child in rows and parent in rows for child, _, parent, _ in REFERENCES):
+            reports["broken_references"] = audits.check_references(rows)
+        if "issue_changelog" in rows:
+            reports["rejected_entries"] = children.broken_changelog_entries(part)
+        for name, report in reports.items():
+            report.write.mode("overwrite").parquet(f"{store.root}/{name}/batch={batch}")
 
         def write(name: str) -> tuple[str, int]:
             spec = TABLES[name]
@@ -345,10 +352,8 @@ FROM grid g LEFT JOIN counts c USING (extract_id, table_name)
 """
 
 
-def overlap_replay(t: Tracker) -> DataFrame:
-    """Issue versions a replay in run order skips because a newer version was already stored."""
-    from pyspark.sql import Window
-
+def stale_versions(t: Tracker) -> DataFrame:
+    """Issue versions that a replay in run order comes to when a newer one is already stored."""
     order = run_order(t.search)
     per_run = t.issue_objects.groupBy("extract_id", "issue_id").agg(F.max("updated").alias("updated")).join(order, "extract_id")
     w = Window.partitionBy("issue_id").orderBy("run_start", "extract_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -356,6 +361,22 @@ def overlap_replay(t: Tracker) -> DataFrame:
     return seen.filter(F.col("stored_updated") > F.col("updated")).select("extract_id", "issue_id", "updated", "stored_updated")
 
 
+def overlap_replay(t: Tracker, store: TableStore) -> DataFrame:
+    """Replay all runs in the order in which they began, and report the stale versions that are skipped.
+
+    What a run may apply follows from the runs before it, so one pass finds all
+    skips. The versions left fill the issues table and the tables replaced per
+    issue; an older version never overwrites a newer one.
+    """
+    skipped = f"{store.root}/skipped_versions"
+    stale_versions(t).write.parquet(skipped)
+    report = t.spark.read.parquet(skipped)
+    applied = Tracker(t.spark, t._search_pages, t._child_pages, t._catalog_pages)
+    applied.__dict__["issue_objects"] = t.issue_objects.join(report.select("extract_id", "issue_id"), ["extract_id", "issue_id"], "left_anti")
+    apply(applied, store, tables=["issues", *(name for name in SYNC_ORDER if TABLES[name].mode == REPLACE)])
+    return report
+
+
 def upsert_issues(t: Tracker, cut="2026-01-01 00:00:00") -> DataFrame:
     early, late = split_runs(t, cut)
     cols = ["issue_id", "issue_key", "updated", "status", "assignee_account_id"]
