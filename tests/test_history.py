@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -62,6 +63,31 @@ def test_sprint_burndown(spark):
     assert got == [(7, 2, 1, 0, 3.0), (7, 3, 3, 0, 8.0), (7, 4, 2, 1, 5.0), (7, 5, 1, 1, 0.0), (8, 5, 1, 0, 5.0)]
 
 
+def test_people(spark):
+    who = lambda account, name: {"accountId": account, "displayName": name}
+    made = lambda day: f"2025-03-{day}T12:00:00.000+0200"
+    objects = [
+        issue(1, "05T10:00", assignee=who("a", "Ann"), reporter=who("b", "Bo"), created=made("01"), attachment=[{"author": who("c", None), "created": made("04")}]),
+        issue(2, "05T10:00", assignee=who("a", "Ann"), reporter=who("", "Nobody"), created=made("02"), status={"statusCategory": {"name": "Done"}}),
+    ]
+    later = [issue(3, "04T10:00", assignee=who("a", "Anne"), reporter=None, created=made("09"))]
+    child = [(5, "comments", "ENG-9", 0, 200, {"comments": [{"author": who("b", None), "created": made("07")}, {"author": who("d", "Di"), "created": "?"}]})]
+    got = {r.account_id: tuple(r)[1:] for r in history.people(landed(spark, [(1, 0, objects), (2, 9, later)], child)).collect()}
+    day = lambda d: dt.datetime(2025, 3, d, 10)
+    assert got == {"a": ("Anne", None, 2), "b": ("Bo", day(7), 0), "c": (None, day(4), 0), "d": ("Di", None, 0)}
+
+
+def test_hierarchy_rollup(spark):
+    below = lambda number, parent, **more: issue(number, "05T10:00", parent={"id": str(parent), "key": "P"}, timeoriginalestimate=10 ** (number % 10), **more)
+    chain = [below(k, k + 1) for k in range(1, 6)]  # 1 below 2 below ... below 6, which isn't landed
+    cycle = [below(11, 12, timespent=5), below(12, 13), below(13, 11, status={"statusCategory": {"name": "Done"}}), below(14, 14)]
+    got = {r.issue_id: tuple(r)[1:5] for r in history.hierarchy_rollup(landed(spark, [(1, 0, chain + cycle)])).collect()}
+    assert got == {
+        **{k: (k - 1, 0, sum(10**j for j in range(1, k)), 0) for k in range(2, 7)},
+        11: (2, 1, 1100, 0), 12: (2, 1, 1010, 5), 13: (2, 0, 110, 5), 14: (0, 0, 0, 0),
+    }
+
+
 def test_upgrade_keeps_nulls_of_rows_not_synced_again(spark):
     project = lambda number: {"project": {"id": number, "key": "ENG"}, "duedate": "2025-04-01"}
     old, new = [issue(1, "01T10:00", **project("5")), issue(2, "05T10:00", **project("5"))], [issue(2, "04T10:00", **project("6")), issue(3, "09T10:00", **project("6"))]

@@ -216,6 +216,8 @@ def publish_tables(spark, root):
 
 # ---------------------------------------------------------- analytics
 def issue_version_history(spark, root): return history.issue_version_history(_t(spark, root))
+def people(spark, root): return history.people(_t(spark, root))
+def hierarchy_rollup(spark, root): return history.hierarchy_rollup(_t(spark, root))
 def sprint_burndown(spark, root): return history.sprint_burndown(_t(spark, root), AS_OF)
 def status_dwell_times(spark, root): return analytics.status_dwell_times(children.issue_status_history(_t(spark, root)))
 def cycle_time_by_project(spark, root): return analytics.cycle_time_by_project(issues.issues(_t(spark, root)))

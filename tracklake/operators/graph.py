@@ -65,6 +65,22 @@ def root_ancestor(edges: DataFrame, child: str = "child", parent: str = "parent"
     )
 
 
+def descendants(edges: DataFrame, child: str = "child", parent: str = "parent") -> DataFrame:
+    """``ancestor, descendant``: every node that can be reached from another by following parent -> child edges.
+
+    Each round joins the known paths with each other, so their length doubles.
+    Each pair comes once, and a node on a cycle is not its own descendant.
+    """
+    step = edges.select(F.col(parent).alias("ancestor"), F.col(child).alias("descendant")).where("ancestor <> descendant").distinct()
+    paths, known = _cut(step), -1
+    while (n := paths.count()) > known:
+        known = n
+        onwards = paths.select(F.col("ancestor").alias("descendant"), F.col("descendant").alias("end"))
+        longer = paths.join(onwards, "descendant").select("ancestor", F.col("end").alias("descendant")).where("ancestor <> descendant")
+        paths = _cut(paths.union(longer).distinct())
+    return paths
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node, component`` (smallest node id in its component) for every node on an edge.
 

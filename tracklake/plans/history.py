@@ -1,4 +1,4 @@
-"""How issues changed over time, from every landed version of them, and what runs failed to load."""
+"""What the synced tables don't keep: how issues changed, who took part, what runs failed to load."""
 
 from __future__ import annotations
 
@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.functions.json_values import truthy_id, value_text, vstr
-from tracklake.functions.times import as_of_literal
-from tracklake.plans.issues import custom, fstr, sprints
-from tracklake.plans.model import ISSUE_VERSIONS_SQL, Tracker, latest_per_key, run_order
+from tracklake.functions.times import as_of_literal, utc_timestamp
+from tracklake.operators.graph import descendants
+from tracklake.plans.issues import custom, field, fstr, issue_hierarchy, sprints
+from tracklake.plans.model import ISSUE_VERSIONS_SQL, VERSION_ORDER, Tracker, latest_per_key, run_order
+from tracklake.sources import scans
 from tracklake.sources.landing import parse_pages
 
 #: Of several landings of one version of an issue, the one fetched last counts.
@@ -126,3 +128,47 @@ def sprint_burndown(t: Tracker, as_of: str) -> DataFrame:
         F.count_if(is_open).alias("open_issues"), F.count_if("done").alias("done_issues"), F.sum(F.when(is_open, F.col("points"))).alias("open_points")
     )
     return days.join(counts, ["sprint_id", "day"], "left").na.fill(0, ["open_issues", "done_issues", "open_points"])
+
+
+def people(t: Tracker) -> DataFrame:
+    """``account_id, display_name, last_active, open_issues`` of everyone whom issues, attachments or child records name.
+
+    The name is the one fetched last. A person was active when an issue that
+    they reported or a record that they wrote was created.
+    """
+    def sightings(rows: DataFrame, person: Column, created: Column) -> DataFrame:
+        return rows.select(
+            vstr(person, "$.accountId").alias("account_id"), F.struct("fetched_at", "extract_id", vstr(person, "$.displayName").alias("name")).alias("seen"), created.alias("active")
+        ).where("account_id <> ''")
+
+    i, record = F.col("issue"), F.col("rec")
+    never = F.lit(None).cast("timestamp_ntz")
+    attachments = t.issue_objects.select("fetched_at", "extract_id", F.explode(F.try_variant_get(i, "$.fields.attachment", "array<variant>")).alias("rec"))
+    children = scans.records(t.children).where(F.col("resource").isin("changelog", "comments", "worklogs")).select("fetched_at", "extract_id", "rec")
+    seen = sightings(t.issue_objects, field(i, "assignee"), never).union(
+        sightings(t.issue_objects, field(i, "reporter"), utc_timestamp(fstr(i, "created")))
+    ).union(sightings(attachments.union(children), F.try_variant_get(record, "$.author", "variant"), utc_timestamp(vstr(record, "$.created"))))
+    known = seen.groupBy("account_id").agg(
+        F.max(F.when(F.col("seen.name").isNotNull(), F.col("seen"))).getField("name").alias("display_name"), F.max("active").alias("last_active")
+    )
+    open_ = ~fstr(i, "status.statusCategory.name").eqNullSafe(F.lit("Done"))
+    current = latest_per_key(t.issue_objects.select("issue_id", *VERSION_ORDER, fstr(i, "assignee.accountId").alias("account_id"), open_.alias("open")), ["issue_id"], VERSION_ORDER)
+    work = current.where("open").groupBy("account_id").agg(F.count(F.lit(1)).alias("open_issues"))
+    return known.join(work, "account_id", "left").na.fill(0, ["open_issues"]).select("account_id", "display_name", "last_active", "open_issues")
+
+
+def hierarchy_rollup(t: Tracker) -> DataFrame:
+    """For each parent issue the progress, estimates and time spent of all issues below it, at any depth."""
+    edges = issue_hierarchy(t).select(F.col("child_issue_id").alias("child"), F.col("parent_issue_id").alias("parent"))
+    below = descendants(edges).select(F.col("ancestor").alias("parent"), F.col("descendant").alias("issue_id"))
+    i = F.col("issue")
+    facts = latest_per_key(t.issue_objects.select(
+        "issue_id", *VERSION_ORDER, fstr(i, "status.statusCategory.name").eqNullSafe(F.lit("Done")).alias("done"),
+        F.try_variant_get(i, "$.fields.timeoriginalestimate", "int").alias("estimate"), F.try_variant_get(i, "$.fields.timespent", "int").alias("spent"),
+    ), ["issue_id"], VERSION_ORDER)
+    sums = below.join(facts, "issue_id", "left").groupBy("parent").agg(
+        F.count(F.lit(1)).alias("descendants"), F.count_if("done").alias("done_descendants"), F.sum("estimate").alias("estimate_seconds"),
+        F.sum("spent").alias("spent_seconds"), F.max("updated").alias("last_updated"),
+    )
+    parents = edges.select("parent").distinct()  # also one whose only child is itself
+    return parents.join(sums, "parent", "left").na.fill(0).withColumnRenamed("parent", "issue_id")
