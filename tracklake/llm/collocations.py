@@ -16,6 +16,7 @@ collide, some phrases more are counted, never fewer. Phrases are told apart by
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -164,9 +165,8 @@ def frequent_phrases(documents: DataFrame, least: int = 100) -> DataFrame:
     all words of a language. See :func:`collocations` for what counts as a phrase.
     """
     lang = F.coalesce("lang", F.lit("und"))
-    texts = documents.select("doc_id", "text", lang.alias("lang_name"), F.xxhash64(lang).alias("lang"))
-    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_EVERY)) == 0).drop("doc_id")
-    texts = texts.drop("doc_id")
+    drawn = documents.select("text", lang.alias("lang_name"), F.xxhash64(lang).alias("lang"), F.pmod(F.xxhash64("doc_id"), F.lit(16 * SAMPLE_EVERY)).alias("draw"))
+    texts, sample = drawn.drop("draw"), drawn.where(F.col("draw") % SAMPLE_EVERY == 0).drop("draw")
 
     known, proposed, lowered = PhraseSet(), None, max(1.0, least / SAMPLE_EVERY * LOWERED)
     for known_to, lengths in ((0, [0, 1]), (1, [2]), (2, range(3, LONGEST + 1))):
@@ -180,11 +180,15 @@ def frequent_phrases(documents: DataFrame, least: int = 100) -> DataFrame:
         missed = _counts(texts, range(LONGEST + 1), least, known, before=before)
         frequent = frequent.union(missed)
 
-    named = _named(sample, frequent)
-    unnamed = stored(frequent.join(named, "phrase", "left_anti"))
-    if not unnamed.isEmpty():
-        named = named.union(_named(texts, unnamed))
-    return frequent.join(named, "phrase").select("lang", F.col("words").alias("phrase"), F.expr("int(phrase & 7)").alias("length"), "count")
+    # most phrases get their words from few documents, so that not every task names them all
+    found, unnamed = [], frequent
+    for part in (drawn.where("draw = 0").drop("draw"), drawn.where(F.col("draw").isin(SAMPLE_EVERY, 2 * SAMPLE_EVERY)).drop("draw"), sample, texts):
+        named = _named(part, unnamed)
+        found.append(unnamed.join(named, "phrase"))
+        unnamed = stored(unnamed.join(named, "phrase", "left_anti"))
+        if unnamed.isEmpty():
+            break
+    return reduce(DataFrame.union, found).select("lang", F.col("words").alias("phrase"), F.expr("int(phrase & 7)").alias("length"), "count")
 
 
 def _part(words: Column, start: Column, length: Column) -> Column:
