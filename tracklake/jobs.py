@@ -16,7 +16,7 @@ from tracklake.functions.json_values import value_text
 from tracklake.functions.times import utc_timestamp
 from tracklake.operators import audits
 from tracklake.operators.writes import TableStore
-from tracklake.plans import analytics, children, history, issues, models, monitoring, pages, resync, safety, sync
+from tracklake.plans import analytics, children, coverage, drift, history, issues, models, monitoring, pages, repair, resync, safety, sync
 from tracklake.plans.model import Tracker
 from tracklake.plans.runlog import RunLog
 from tracklake.session import configure, scratch_root
@@ -178,6 +178,16 @@ def incremental_sync(spark, root, as_of=AS_OF, days=1):
 def resync_stored_tables(spark, root): return resync.resync_stored_tables(_t(spark, root), TableStore(spark, f"{scratch_root(spark)}/tables"))
 def upgrade_stored_issues(spark, root): return resync.upgrade_stored_issues(_t(spark, root), scratch_root(spark))
 def missing_child_records(spark, root): return history.missing_child_records(_t(spark, root))
+def sync_coverage(spark, root): return coverage.sync_coverage(_table(spark, root, "search_pages"))
+def payload_schema_drift(spark, root): return drift.payload_schema_drift(*(_table(spark, root, name) for name in ("search_pages", "issue_child_pages", "catalog_pages")))
+
+
+def repair_event_tables(spark, root):
+    """Stored rows of the insert-if-absent tables that later edits or deletions made wrong, each corrected or removed."""
+    folder = scratch_root(spark)
+    return repair.repair_event_tables(_t(spark, root), TableStore(spark, f"{folder}/tables"), f"{folder}/repairs")
+
+
 def overlap_replay(spark, root): return sync.overlap_replay(_t(spark, root), TableStore(spark, f"{scratch_root(spark)}/tables"))
 def sync_counts(spark, root): return sync.sync_counts(_t(spark, root))
 def upsert_issues(spark, root): return sync.upsert_issues(_t(spark, root))

@@ -75,12 +75,12 @@ FROM starts
 """
 
 
-def missing_child_records(t: Tracker) -> DataFrame:
-    """Collections of child records that a run did not load fully, and whether a later run did.
+def child_collections(t: Tracker) -> DataFrame:
+    """``extract_id, issue_key, resource, expected, landed, run, complete`` of every collection of child records.
 
     A collection is one resource of one issue that a run found. It is complete if
     a usable page of it landed and its pages hold as many distinct records as the
-    greatest total that they state.
+    greatest total that they state. ``run`` puts runs in order.
     """
     pages = parse_pages(t._child_pages).where(F.col("reason").isNull())
     total = F.get_json_object("body", "$.total").try_cast("bigint")
@@ -90,13 +90,17 @@ def missing_child_records(t: Tracker) -> DataFrame:
     loaded = found.groupBy(*collection, "id").agg(F.max("total").alias("total")).groupBy(*collection).agg(F.max("total").alias("expected"), F.count("id").alias("landed"))
     issues = t.issue_objects.select("extract_id", "issue_key").distinct()
     wanted = issues.select("*", F.explode(F.array(*map(F.lit, CHILD_RESOURCES))).alias("resource"))
-    state = wanted.join(loaded, collection, "left").join(run_order(t.search), "extract_id").select(
+    return wanted.join(loaded, collection, "left").join(run_order(t.search), "extract_id").select(
         *collection, "expected", F.coalesce("landed", F.lit(0)).alias("landed"), F.struct("run_start", "extract_id").alias("run"),
         (F.col("landed").isNotNull() & (F.col("landed") >= F.coalesce("expected", F.lit(0)))).alias("complete"),
     )
+
+
+def missing_child_records(t: Tracker) -> DataFrame:
+    """Collections of child records that a run did not load fully, and whether a later run did."""
     last_complete = F.max(F.when(F.col("complete"), F.col("run"))).over(Window.partitionBy("issue_key", "resource"))
-    return state.withColumn("last", last_complete).where(~F.col("complete")).select(
-        *collection, "expected", "landed", F.coalesce(F.col("last") > F.col("run"), F.lit(False)).alias("recovered")
+    return child_collections(t).withColumn("last", last_complete).where(~F.col("complete")).select(
+        "extract_id", "issue_key", "resource", "expected", "landed", F.coalesce(F.col("last") > F.col("run"), F.lit(False)).alias("recovered")
     )
 
 
