@@ -299,7 +299,8 @@ def linked_issue_groups(spark, root): return analytics.linked_issue_groups(issue
 
 # -------------------------------------------------------------- models
 def report_type_classifier(spark, root):
-    return models.report_type_classifier(_t(spark, root), _table(spark, root, "report_type_map"))
+    return models.report_type_classifier(_t(spark, root), spark.read.parquet(f"{root}/safety_register.parquet"))
 
 
-def resolution_days_model(spark, root): return models.resolution_days_model(_t(spark, root))
+def resolution_days_model(spark, root):
+    return models.resolution_days_model(_t(spark, root), spark.read.parquet(f"{root}/closed_tickets.parquet"), AS_OF)

@@ -187,7 +187,7 @@ def label_rows(versions: DataFrame) -> DataFrame:
 
 
 def issue_labels(t: Tracker) -> DataFrame:
-    return label_rows(t.latest)
+    return label_rows(t.latest_with("labels"))
 
 
 # Reference SQL (DuckDB dialect) for issue_labels over ``search_pages``.
@@ -233,15 +233,16 @@ def sprint_links(versions: DataFrame, sprint_field_id: str | None) -> DataFrame:
 
 
 def issue_fix_versions(t: Tracker) -> DataFrame:
-    return fix_version_links(t.latest)
+    return fix_version_links(t.latest_with("fixVersions"))
 
 
 def issue_components(t: Tracker) -> DataFrame:
-    return component_links(t.latest)
+    return component_links(t.latest_with("components"))
 
 
 def issue_sprints(t: Tracker) -> DataFrame:
-    return sprint_links(t.latest, t.field_catalog.first_id("Sprint"))
+    sprint = t.field_catalog.first_id("Sprint")
+    return sprint_links(t.latest_with(sprint), sprint)
 
 
 def team_rows(versions: DataFrame, team_field_id: str | None) -> DataFrame:
@@ -257,7 +258,8 @@ def team_rows(versions: DataFrame, team_field_id: str | None) -> DataFrame:
 
 
 def issue_team(t: Tracker) -> DataFrame:
-    return team_rows(t.latest, t.field_catalog.first_id("Team"))
+    team = t.field_catalog.first_id("Team")
+    return team_rows(t.latest_with(team), team)
 
 
 # Reference SQL (DuckDB dialect) over ``search_pages`` and ``catalog_pages``: the
@@ -301,7 +303,7 @@ def hierarchy_rows(versions: DataFrame) -> DataFrame:
 
 
 def issue_hierarchy(t: Tracker) -> DataFrame:
-    return hierarchy_rows(t.latest)
+    return hierarchy_rows(t.latest_with("parent", "issuetype"))
 
 
 # Reference SQL (DuckDB dialect) for issue_hierarchy over ``search_pages``.
@@ -351,7 +353,8 @@ def purchase_order_rows(versions: DataFrame, catalog, pattern: str = PO_TOKEN_PA
 
 
 def issue_purchase_orders(t: Tracker) -> DataFrame:
-    return purchase_order_rows(t.latest, t.field_catalog)
+    ids = [x for name in PURCHASE_FIELDS.values() for x in t.field_catalog.ids(name)]
+    return purchase_order_rows(t.latest_with("description", *ids), t.field_catalog)
 
 
 def field_by_name(t: Tracker, names: list[str] | None = None) -> DataFrame:
@@ -363,7 +366,8 @@ def field_by_name(t: Tracker, names: list[str] | None = None) -> DataFrame:
         value, fid = first_non_null(i, t.field_catalog.ids(name))
         per_name.append(F.struct(F.lit(name).alias("field_name"), fid.alias("field_id"), F.to_json(value).alias("value_json")))
     return (
-        t.latest.select("issue_id", F.explode(F.array(*per_name)).alias("x"))
+        t.latest_with(*(x for name in names for x in t.field_catalog.ids(name)))
+        .select("issue_id", F.explode(F.array(*per_name)).alias("x"))
         .select("issue_id", "x.*")
         .filter(F.col("field_id").isNotNull())
     )

@@ -109,6 +109,18 @@ class Tracker:
         """The latest version of each issue id."""
         return latest_per_key(self.issue_objects, ["issue_id"], VERSION_ORDER)
 
+    def latest_with(self, *fields: str | None) -> DataFrame:
+        """:attr:`latest` with payloads cut to these fields.
+
+        They are cut before the winners are chosen, so whole payloads are never
+        shuffled. If the latest versions are at hand already, those are used.
+        """
+        if "latest" in self.__dict__:
+            return self.latest
+        kept = [F.try_variant_get("issue", f"$.fields['{name}']", "variant").alias(name) for name in dict.fromkeys(fields) if name]
+        payload = F.to_variant_object(F.struct(F.struct(*kept or [F.lit(None).alias("none")]).alias("fields")))
+        return latest_per_key(self.issue_objects.withColumn("issue", payload), ["issue_id"], VERSION_ORDER)
+
     @cached_property
     def run_keys(self) -> DataFrame:
         return scans.run_issue_keys(self.issue_objects.drop("issue"))

@@ -62,15 +62,17 @@ def named_display(issue: Column, field_ids: list[str], rank_id: str | None) -> C
     return F.coalesce(*picks) if picks else F.lit(None).cast("string")
 
 
-def pivot_columns(t: Tracker, names: dict[str, str] | None = None) -> list[Column]:
+def pivot_columns(t: Tracker, names: dict[str, str] | None = None) -> tuple[list[str], list[Column]]:
+    """The ids of the fields with these names, and one column of display values per name."""
     names = names or DASHBOARD_FIELDS
     ids = definition_ids(t, list(names.values()))
     rank = t.field_catalog.first_id("Rank")
-    return [named_display(F.col("issue"), ids[n], rank).alias(col) for col, n in names.items()]
+    return sum(ids.values(), []), [named_display(F.col("issue"), ids[n], rank).alias(col) for col, n in names.items()]
 
 
 def pivot_named_fields(t: Tracker, names: dict[str, str] | None = None) -> DataFrame:
-    return t.latest.select("issue_id", *pivot_columns(t, names))
+    fields, columns = pivot_columns(t, names)
+    return t.latest_with(*fields).select("issue_id", *columns)
 
 
 def seed_lookup(lookup: DataFrame) -> DataFrame:
@@ -88,10 +90,11 @@ def classify_by_lookup(t: Tracker, lookup: DataFrame) -> DataFrame:
     return out.select("issue_id", F.col("safety_report_type").alias("report_type"), "category")
 
 
-def _issue_base(t: Tracker, issue_type: str, project_key: str, extra: list[Column] | None = None) -> DataFrame:
-    """Hub columns of the latest versions of one project's issues of one type."""
-    versions = t.latest.select("*", *(extra or []))
-    keep = tuple(versions.columns[len(t.latest.columns):])
+def _issue_base(t: Tracker, issue_type: str, project_key: str, fields: list[str] = [], extra: list[Column] = []) -> DataFrame:
+    """Hub columns of the latest versions of one project's issues of one type, and ``extra`` columns made of ``fields``."""
+    latest = t.latest_with("summary", "assignee", "created", "status", "project", "issuetype", *fields)
+    versions = latest.select("*", *extra)
+    keep = tuple(versions.columns[len(latest.columns):])
     base = issues.issue_rows(versions, None, keep).select(
         "issue_id", "issue_key", "summary", "assignee_name", "created", "status", "status_category",
         "project_key", "issue_type", *keep,
@@ -100,7 +103,7 @@ def _issue_base(t: Tracker, issue_type: str, project_key: str, extra: list[Colum
 
 
 def safety_reports(t: Tracker, lookup: DataFrame, project_key: str = SAFETY_PROJECT, issue_type: str = REPORT_TYPE) -> DataFrame:
-    base = _issue_base(t, issue_type, project_key, pivot_columns(t))
+    base = _issue_base(t, issue_type, project_key, *pivot_columns(t))
     seeded = seed_lookup(lookup).select(F.col("report_type").alias("safety_report_type"), F.col("category").alias("leading_or_lagging"))
     rows = base.join(seeded, "safety_report_type", "left")
     created_date = F.to_date(F.col("created"))
