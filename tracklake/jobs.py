@@ -266,8 +266,10 @@ def sprint_membership(t: Tracker) -> DataFrame:
     points = [value_text(issues.custom(F.col("issue"), fid)).try_cast("double") for fid in points_ids if fid != rank]
     present = F.filter(F.array(*points), lambda x: x.isNotNull()) if points else F.array().cast("array<double>")
     total = F.when(F.size(present) > 0, F.aggregate(present, F.lit(0.0), lambda acc, x: acc + x))
-    links = issues.sprint_links(t.latest, t.field_catalog.first_id("Sprint"))
-    facts = t.latest.select(
+    sprint = t.field_catalog.first_id("Sprint")
+    latest = t.latest_with("status", sprint, *points_ids)
+    links = issues.sprint_links(latest, sprint)
+    facts = latest.select(
         "issue_id",
         F.coalesce(issues.fstr(F.col("issue"), "status.statusCategory.name") == F.lit("Done"), F.lit(False)).alias("done"),
         total.alias("story_points"),

@@ -39,7 +39,7 @@ def fit_report_types(typed: DataFrame) -> PipelineModel | None:
     indexer = StringIndexer(inputCol="report_type", outputCol="label").fit(typed)
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"(?U)\W+", toLowercase=True),
-        HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 18),
+        HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 15),
         IDF(inputCol="tf", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01, family="multinomial"),
         IndexToString(inputCol="prediction", outputCol="suggested_type", labels=indexer.labels),
