@@ -108,3 +108,9 @@ def test_split_runs_rebuild_the_same_issues(spark):
 
     full = issues.issues(t).select("issue_id", "updated")
     assert sorted(merged.collect()) == sorted(full.collect())
+
+
+def test_split_runs_do_not_parse_pages_again(spark):
+    t = Tracker.from_path(spark, data_dir("odd"))
+    for part in sync.split_runs(t, "2026-01-01 00:00:00"):
+        assert "from_json" not in part.pages._jdf.queryExecution().optimizedPlan().toString()

@@ -5,24 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.session import scratch_root
+from tracklake.session import stored
+
+__all__ = ["bounded_sample", "fold", "read_table", "stored"]
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """The same rows, written as Parquet to the cluster's shared folder and read back.
-
-    Cuts the lineage, so that a lost executor costs one re-read, and lets
-    later steps read only the columns they need.
-    """
-    path = f"{scratch_root(df.sparkSession)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def fold(column: str, folds: int):
     """Cross-validation fold of a row: crc32 of the id as text, modulo ``folds``. A null id is in fold 0."""
     return F.coalesce(F.crc32(F.col(column).cast("string")) % folds, F.lit(0))
