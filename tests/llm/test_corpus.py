@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tracklake.llm import exact_search, language, license_templates, licenses, mixing, near_duplicates, one_bit_search, personal_data, pieces, quality, repeated_lines
+from tracklake.llm import exact_search, language, license_templates, licenses, mixing, near_duplicates, one_bit_search, personal_data, pieces, quality, repeated_lines, vector_blocks
+from tracklake.llm.tables import stored
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, score int"
 
@@ -133,6 +134,12 @@ def test_exact_search(vectors):
         assert [x[1:] for x in sorted(got[query])] == ranked(whole, query, 7, lambda a, b: sum(x * y for x, y in zip(a, b)))
 
 
+def test_blocks_are_shuffled(vectors):
+    rows = stored(vector_blocks.usable(vectors[1]))
+    packed = vector_blocks.block_pairs(rows, rows)
+    assert "Broadcast" not in packed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_one_bit_search_recall(vectors):
     known, table = vectors
     found = {(r.query_id, r.vec_id) for r in one_bit_search.nearest(table.where("vec_id % 20 = 0"), table, 10).collect()}

@@ -63,7 +63,11 @@ def same_width(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def block_pairs(queries: DataFrame, vectors: DataFrame) -> DataFrame:
-    """One row for each pair of a query block (columns ``q_...``) and a vector block (``v_...``)."""
+    """One row for each pair of a query block (columns ``q_...``) and a vector block (``v_...``).
+
+    Packed blocks look small to the optimizer, so the join is told to shuffle them: sent
+    to all executors, the copies of one side would pass through the driver.
+    """
 
     def blocks(rows: DataFrame, size: int, prefix: str) -> tuple[DataFrame, int]:
         n = rows.agg(F.count(F.lit(1))).first()[0] // size + 1
@@ -73,7 +77,7 @@ def block_pairs(queries: DataFrame, vectors: DataFrame) -> DataFrame:
     (q, q_blocks), (v, v_blocks) = blocks(queries, QUERY_BLOCK, "q"), blocks(vectors, VECTOR_BLOCK, "v")
     q = q.withColumn("v", F.explode(F.sequence(F.lit(0), F.lit(v_blocks - 1)).cast("array<long>")))
     v = v.withColumn("q", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1)).cast("array<long>")))
-    return q.join(v, ["q", "v"]).drop("q", "v")
+    return q.join(v.hint("merge"), ["q", "v"]).drop("q", "v")
 
 
 def top_of_row(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
