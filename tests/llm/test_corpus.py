@@ -93,6 +93,15 @@ def shingles(text):
     return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
 
+def test_texts_of_one_template_are_not_paired(spark):
+    # 40 sets that share 60 shingles of 100, and one more that differs from the first in 5
+    members = [list(range(60)) + list(range(1000 * k, 1000 * k + 40)) for k in range(1, 41)]
+    members.append(members[0][:-5] + list(range(99_000, 99_005)))
+    sets = spark.createDataFrame([(k, x, k) for k, x in enumerate(members)], "id long, shingles array<long>, version long")
+    known = spark.createDataFrame([(k, k, len(x), [0] * 8) for k, x in enumerate(members)], "id long, component long, size long, sketch array<long>")
+    assert near_duplicates.with_common_rare_shingle(known, sets).collect() == [(0, 40)]
+
+
 def test_near_duplicates_against_all_pairs(spark):
     rng = random.Random(2)
     base = prose(rng, 120).split()

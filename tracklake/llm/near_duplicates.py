@@ -14,9 +14,10 @@ start. Each bucket then has a hub, the member that shares the most buckets with
 others, which in a group of edited copies is the text they were made from. Every
 member is compared with its hubs alone, which joins nearly all of a group.
 Members that are still in different groups after that, although they share a
-hub, are compared with each other inside the join, which gives out confirmed
-links only. So no link that could join two groups is lost, and no group is
-expanded into all its pairs.
+hub, can only be similar if they also share one of their rarest shingles. Texts
+from one template, which share the frequent ones alone, are never paired. So no
+link that could join two groups is lost, and no group is expanded into all its
+pairs.
 """
 
 from __future__ import annotations
@@ -126,6 +127,30 @@ def may_be_similar(a: str, b: str) -> Column:
     return (low * 100 >= high * MIN_SIMILARITY_PERCENT) & (sketch_distance(F.col(f"{a}.sketch"), F.col(f"{b}.sketch")) <= MAX_SKETCH_DISTANCE)
 
 
+def with_common_rare_shingle(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``a, b``: the pairs of ``members`` (``id, component, size, sketch``) from different components that may be similar.
+
+    The shingles of each set are put in order, the rarest among all members first. Sets
+    of s and t shingles need ``need`` = P / (100 + P) * (s + t) common ones for a
+    similarity of P percent, so the first common one has at least ``need`` - 1 behind
+    it in either set. Pairs without such a shingle are left out; no similar pair is.
+    """
+    # rows that share an id may have different texts, so a set is named by its hash, ``version``, too
+    components = members.select("id", "component").distinct()
+    shingles = sets.join(components, "id").select("id", "version", "component", F.explode("shingles").alias("shingle"))
+    spread = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), (F.min("component") != F.max("component")).alias("links"))
+    order = shingles.join(spread, "shingle").groupBy("id", "version").agg(F.sort_array(F.collect_set(F.struct("n", "shingle", "links"))).alias("order"))  # one text's shingles
+    size = F.size("order").cast("long")
+    most = F.floor(size * (100 - MIN_SIMILARITY_PERCENT) / 100).cast("int") + 1
+    rare = order.select("id", size.alias("size"), F.posexplode(F.slice("order", F.lit(1), most)).alias("place", "at")).where("at.links")
+    rare = stored(rare.select("id", "size", "at.shingle", (F.col("size") - F.col("place")).alias("left")).join(members, ["id", "size"]))
+    need = (F.col("x.size") + F.col("y.size")) * MIN_SIMILARITY_PERCENT
+    enough = F.least("x.left", "y.left") * (100 + MIN_SIMILARITY_PERCENT) >= need
+    return rare.alias("x").join(
+        rare.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.component") != F.col("y.component")) & enough & may_be_similar("x", "y")
+    ).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``documents``.
 
@@ -162,7 +187,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         spokes.alias("s").join(x, F.col("s.id") == F.col("x.id")).join(y, F.col("s.hub") == F.col("y.id")).select("s.hub", "s.id", "x.size", "x.sketch", may_be_similar("x", "y").alias("close"))
     )
     wanted = spokes.select(F.explode(F.array("hub", "id")).alias("doc_id")).distinct()
-    sets = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>"))
+    sets = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>").withColumn("version", F.xxhash64("shingles")))
     pairs = spokes.where("close").select("hub", "id").join(sets, "id").withColumnRenamed("shingles", "own").join(sets.withColumnRenamed("id", "hub"), "hub")
     to_hubs = stored(pairs.where(similar_sets(F.col("own"), F.col("shingles"))).select(F.col("hub").alias("a"), F.col("id").alias("b")))
 
@@ -170,11 +195,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     grouped = connected_components(to_hubs, "a", "b").withColumnRenamed("node", "id")
     placed = stored(spokes.drop("close").join(grouped, "id", "left").withColumn("component", F.coalesce("component", "id")))
     split = placed.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("hub")
-    apart = stored(placed.join(split, "hub").join(sets, "id"))
-    across = stored(apart.alias("x").join(
-        apart.alias("y"),
-        (F.col("x.hub") == F.col("y.hub")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.component") != F.col("y.component")) & may_be_similar("x", "y") & similar_sets(F.col("x.shingles"), F.col("y.shingles")),
-    ).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
+    apart = stored(placed.join(split, "hub").select("id", "component", "size", "sketch").distinct())
+    across = with_common_rare_shingle(apart, sets).join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("own")), "a").join(sets.withColumnRenamed("id", "b"), "b")
+    across = stored(across.where(similar_sets(F.col("own"), F.col("shingles"))).select("a", "b"))
 
     groups = connected_components(to_hubs.union(across).union(same_id), "a", "b")
     classes = classes.join(groups.withColumnRenamed("node", "id"), "id", "left").select("set_a", "set_b", F.coalesce("component", "id").alias("component_id"))
