@@ -80,6 +80,12 @@ def test_repeated_passages_against_all_runs(spark):
     assert repeated_lines.without_repeated_lines(table.limit(0)).count() == 0
 
 
+def test_rounds_leave_no_joins_for_the_end(spark):
+    line = prose(random.Random(4), 30)
+    found = repeated_lines.repeated_lines(documents(spark, [f"{line}\n{line} b\n{k}" for k in range(3)]))
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString() and found.where("cut").count() == 4
+
+
 def test_quality_learns_shouting(spark):
     rng = random.Random(1)
     texts = [prose(rng, 40) if k % 2 else prose(rng, 40).upper().replace(" ", "!! ") for k in range(200)] + [None, ""]

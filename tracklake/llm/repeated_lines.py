@@ -103,7 +103,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         end = state.select(*text, (F.col("place") + length).alias("end"), F.col("rank").alias("last_rank"))
         named = runs.where(F.col("lines").between(length, length * 2 - 1)).join(state, [*text, "place"]).withColumn("end", F.col("place") + F.col("lines")).join(end, [*text, "end"])
         later = _later_copies(named, "lines", "rank", "last_rank").select(*text, F.explode(F.sequence("place", F.col("end") - 1)).alias("place"))
-        seen = seen.union(later.join(places, [*text, "place"]).select(*text, "line", "words", F.lit(True)))
+        # written in each round: left for the end, the joins of all rounds would hold their tables in memory at once
+        seen = seen.union(stored(later.join(places, [*text, "place"]).select(*text, "line", "words", F.lit(True).alias("cut")).distinct()))
     return seen.groupBy(*text, "line", "words").agg(F.max("cut").alias("cut"))
 
 
