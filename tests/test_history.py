@@ -113,3 +113,9 @@ def test_resync_reports_what_changed(spark):
     stored = sync.stored_tables(store)
     sync.apply(late, store, batch="again")
     assert resync.table_changes(stored, sync.stored_tables(store)).agg(F.sum(F.expr("inserted + updated + deleted"))).first()[0] == 0
+
+
+def test_totals_are_read_once_a_page(spark, odd_dir):
+    plan = history.child_collections(Tracker.from_path(spark, odd_dir))._jdf.queryExecution().optimizedPlan().toString()
+    reads = [line for line in plan.splitlines() if "get_json_object" in line]
+    assert reads and all("Generate" in line for line in reads)

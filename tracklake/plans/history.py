@@ -86,7 +86,9 @@ def child_collections(t: Tracker) -> DataFrame:
     total = F.get_json_object("body", "$.total").try_cast("bigint")
     ids = F.array_distinct(F.filter(F.transform("records", lambda r: vstr(r, "$.id")), lambda x: x.isNotNull()))
     collection = ["extract_id", "issue_key", "resource"]
-    found = pages.select(*collection, total.alias("total"), F.explode_outer(ids).alias("id"))
+    # a one-row generator reads the total once for each page; as a plain column it would be read from the body for each record
+    stated = pages.select("*", F.inline(F.array(F.struct(total.alias("total")))))
+    found = stated.select(*collection, "total", F.explode_outer(ids).alias("id"))
     loaded = found.groupBy(*collection, "id").agg(F.max("total").alias("total")).groupBy(*collection).agg(F.max("total").alias("expected"), F.count("id").alias("landed"))
     issues = t.issue_objects.select("extract_id", "issue_key").distinct()
     wanted = issues.select("*", F.explode(F.array(*map(F.lit, CHILD_RESOURCES))).alias("resource"))
