@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.json_values import vstr
 from tracklake.operators.writes import TableStore, conform, now_literal, stamp
+from tracklake.plans.children import with_text
 from tracklake.plans.history import CHILD_RESOURCES, child_collections
 from tracklake.plans.model import LANDING_ORDER, Tracker, latest_per_key
-from tracklake.plans.sync import LANDINGS, build_tables
+from tracklake.plans.sync import LANDINGS, build_tables, with_stored_issues
 from tracklake.tables import INSERT_TABLES, TABLES
 
 #: Where each table's records come from: a child resource, or the issue's own payload (None).
@@ -60,7 +61,7 @@ def current_rows(now: Tracker, name: str) -> DataFrame:
     """The rows that table ``name`` would hold if it followed the tracker."""
     landings = LANDINGS[name](now)
     order = [*LANDING_ORDER, *(c for c in ("_apos",) if c in landings.columns)]
-    return conform(latest_per_key(landings, list(TABLES[name].key), order), TABLES[name])
+    return conform(with_text(latest_per_key(landings, list(TABLES[name].key), order)), TABLES[name])
 
 
 def needed_repairs(name: str, stored: DataFrame, current: DataFrame, known: DataFrame) -> DataFrame:
@@ -77,14 +78,17 @@ def needed_repairs(name: str, stored: DataFrame, current: DataFrame, known: Data
     return rows.select(*keys, action.alias("action")).where("action is not null")
 
 
-def repair(t: Tracker, store: TableStore, report: str, loaded_at: dt.datetime | None = None, parallelism: int = 4) -> DataFrame:
+def repair(
+    t: Tracker, store: TableStore, report: str, loaded_at: dt.datetime | None = None, parallelism: int = 4, newest: DataFrame | None = None,
+) -> DataFrame:
     """Correct and remove rows of the seven stored tables; returns one row per repair.
 
     The repairs of each table are written under the folder ``report`` first and
     then applied from there. Rows that need none keep their load stamp, and a
-    table that needs none is not written.
+    table that needs none is not written. ``newest`` are the newest complete
+    collections, if ``t`` lacks the bodies that state their totals.
     """
-    newest = newest_collections(t).persist(StorageLevel.MEMORY_AND_DISK)
+    newest = (newest_collections(t) if newest is None else newest).persist(StorageLevel.MEMORY_AND_DISK)
     latest = t.latest.persist(StorageLevel.MEMORY_AND_DISK)
     now = current_tracker(t, newest)
 
@@ -109,15 +113,13 @@ def repair(t: Tracker, store: TableStore, report: str, loaded_at: dt.datetime |
 
 
 def repair_event_tables(t: Tracker, store: TableStore, report: str, parallelism: int = 4) -> DataFrame:
-    """Fill the seven tables with each record's first landing, then repair them."""
-    shared = [t.issue_objects, *(t.child_records(r) for r in CHILD_RESOURCES)]
-    for df in shared:
-        df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = build_tables(t, INSERT_TABLES)
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            list(pool.map(lambda name: store.write(name, stamp(rows[name], TABLES[name], now_literal())), rows))
-        return repair(t, store, report, parallelism=parallelism)
-    finally:
-        for df in shared:
-            df.unpersist()
+    """Fill the seven tables with each record's first landing, then repair them.
+
+    Pages are parsed once, into the store; only the totals that they state are read from the bodies again.
+    """
+    pages, _ = store.keep_pages(t.pages, "event_tables")
+    parsed = with_stored_issues(Tracker.from_pages(pages))
+    rows = build_tables(parsed, INSERT_TABLES)
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        list(pool.map(lambda name: store.write(name, stamp(rows[name], TABLES[name], now_literal())), rows))
+    return repair(parsed, store, report, parallelism=parallelism, newest=newest_collections(t))
