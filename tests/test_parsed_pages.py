@@ -48,3 +48,20 @@ def test_quarantine_parses_each_page_once(spark):
 
 def test_landings_keep_rich_text_as_landed(spark):
     assert dict(children.comment_landings(_tracker(spark)).dtypes)["body_text"] == "variant"
+
+
+def test_later_syncs_read_changelog_items_unnested_before(spark):
+    """The history lands before the issue's own page; entries and statuses are made up for this test."""
+    moved = {"field": "status", "from": "1", "to": "2"}
+    entries = [{"id": "5", "created": "2025-03-01T10:00:00.000+0000", "items": [{"field": "labels"}, moved]}, {"id": "6", "created": "never"}]
+    store = TableStore(spark, os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "tables"))
+    names = ["issue_changelog", "issue_status_history"]
+    sync.apply(landed(spark, child=[(1, "changelog", "ENG-1", 0, 200, {"values": entries})]), store, tables=names, batch="first")
+    assert store.read("issue_status_history").isEmpty()
+    sync.apply(landed(spark, search=[(1, 1, [issue(1, "01T10:00")])]), store, tables=names, batch="second")
+    assert [(r.issue_id, r.changelog_id, r.item_index, r.to_status_id) for r in store.read("issue_status_history").collect()] == [(1, "5", 1, "2")]
+    assert [(r.item_index, r.field_name) for r in store.read("issue_changelog").collect()] == [(0, "labels")]
+    rejected = spark.read.parquet(f"{store.root}/rejected_entries/batch=second").collect()
+    assert [(r.issue_id, r.changelog_id, r.reason) for r in rejected] == [(1, "6", "no readable time")]
+    whole = sync.applied_tracker(store, store.applied(besides="third"))
+    assert "variant" not in _plan(children.issue_status_history(whole))

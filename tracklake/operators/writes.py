@@ -16,6 +16,7 @@ as a new version of the table.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,14 +137,27 @@ class TableStore:
 
     def pages(self, besides: str) -> DataFrame | None:
         """All pages applied so far, parsed, without those of the batch ``besides``; None if there are none."""
+        paths = self.applied(besides)
+        return self.read_pages(paths) if paths else None
+
+    def applied(self, besides: str) -> list[str]:
+        """Where the pages applied so far are kept, one folder for each batch but ``besides``."""
         folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/applied_pages")
         fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         batches = [p.getPath().getName() for p in fs.listStatus(folder)] if fs.exists(folder) else []
         newest = {b: [n for n, ok in self._versions(f"applied_pages/{b}", "_APPLIED") if ok][-1:] for b in batches if b != f"batch={besides}"}
-        paths = [f"{self.root}/applied_pages/{b}/version={n}" for b, numbers in newest.items() for n in numbers]
-        return self._read_pages(paths) if paths else None
-
-    def _read_pages(self, paths: list[str]) -> DataFrame:
+        return [f"{self.root}/applied_pages/{b}/version={n}" for b, numbers in newest.items() for n in numbers]
+
+    def derived(self, name: str, paths: list[str], build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows that ``build`` makes of kept pages, written once for each batch, so that later syncs only read them."""
+        places = [path.replace(f"{self.root}/applied_pages/", f"{self.root}/{name}/", 1) for path in paths]
+        for path, place in zip(paths, places):
+            mark = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{place}/_SUCCESS")
+            if not mark.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(mark):
+                build(self.read_pages([path])).write.mode("append").parquet(place)  # a write that stopped half-way left no rows
+        return self.spark.read.parquet(*places)
+
+    def read_pages(self, paths: list[str]) -> DataFrame:
         # the resource is read from the folder's name, so that steps which need one kind of record open no other files
         schema = PARSED_SCHEMA.replace("resource STRING", "kind STRING")
         pages = self.spark.read.schema(schema).option("basePath", f"{self.root}/applied_pages").parquet(*paths)
@@ -158,7 +172,7 @@ class TableStore:
         path = f"{self.root}/applied_pages/batch={batch}/version={number}"
         kind = F.concat(F.lit("_"), "resource")  # an empty name would be read as null
         parse_pages(pages).withColumn("kind", kind).drop("body", "resource").write.partitionBy("kind").parquet(path)
-        return self._read_pages([path]), path
+        return self.read_pages([path]), path
 
     def mark_applied(self, path: str) -> None:
         mark = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_APPLIED")
