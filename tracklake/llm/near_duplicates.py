@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.llm.tables import stored
@@ -169,24 +169,23 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     classes = linkable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("id"))
     versions = linkable.groupBy("doc_id").agg(F.min("set_a").alias("low"), F.max("set_a").alias("high")).where("low <> high").select("doc_id")
     same_id = linkable.select("set_a", "set_b", "doc_id").join(versions, "doc_id").join(classes, ["set_a", "set_b"]).where("doc_id <> id").select(F.col("id").alias("a"), F.col("doc_id").alias("b"))
-    nodes = linkable.join(classes.withColumnRenamed("id", "doc_id"), ["set_a", "set_b", "doc_id"])
-    in_bands = nodes.select(F.explode("bands").alias("band"), F.col("doc_id").alias("id"))
+    node = ["set_a", "set_b", "id"]
+    nodes = stored(linkable.withColumnRenamed("doc_id", "id").join(classes, node).dropDuplicates(node).select("id", F.col("n_shingles").alias("size"), "bands", "sketch"))
+    in_bands = nodes.select("id", F.explode("bands").alias("band"))
     shared = in_bands.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count(F.lit(1)).alias("n")).where("low <> high").select("band", "n")
-    members = stored(in_bands.join(shared, "band"))
+    company = F.sum("n").over(Window.partitionBy("id"))  # over the few buckets of one node
+    members = stored(in_bands.join(shared, "band").select("id", "band", company.alias("company")))
 
     # the hub of a bucket: of the members with the most company over all their buckets, the first
-    company = members.groupBy("id").agg(F.sum("n").alias("company"))
-    ranked = members.join(company, "id").select("band", "id", "company")
-    most = ranked.groupBy("band").agg(F.max("company").alias("company"))
-    hubs = ranked.join(most, ["band", "company"]).groupBy("band").agg(F.min("id").alias("hub"))
+    hubs = members.groupBy("band").agg(F.min(F.struct(-F.col("company"), "id"))["id"].alias("hub"))
     spokes = members.join(hubs, "band").where("id <> hub").select("hub", "id").distinct()
 
-    known = nodes.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "sketch")
+    known = nodes.drop("bands")
     x, y = known.alias("x"), known.alias("y")
     spokes = stored(
         spokes.alias("s").join(x, F.col("s.id") == F.col("x.id")).join(y, F.col("s.hub") == F.col("y.id")).select("s.hub", "s.id", "x.size", "x.sketch", may_be_similar("x", "y").alias("close"))
     )
-    wanted = spokes.select(F.explode(F.array("hub", "id")).alias("doc_id")).distinct()
+    wanted = members.select(F.col("id").alias("doc_id")).distinct()
     sets = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>").withColumn("version", F.xxhash64("shingles")))
     pairs = spokes.where("close").select("hub", "id").join(sets, "id").withColumnRenamed("shingles", "own").join(sets.withColumnRenamed("id", "hub"), "hub")
     to_hubs = stored(pairs.where(similar_sets(F.col("own"), F.col("shingles"))).select(F.col("hub").alias("a"), F.col("id").alias("b")))
@@ -199,7 +198,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     across = with_common_rare_shingle(apart, sets).join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("own")), "a").join(sets.withColumnRenamed("id", "b"), "b")
     across = stored(across.where(similar_sets(F.col("own"), F.col("shingles"))).select("a", "b"))
 
-    groups = connected_components(to_hubs.union(across).union(same_id), "a", "b")
+    groups = connected_components(grouped.select("id", "component").union(across).union(same_id), "id", "component")
     classes = classes.join(groups.withColumnRenamed("node", "id"), "id", "left").select("set_a", "set_b", F.coalesce("component", "id").alias("component_id"))
     return signed.select("doc_id", "n_shingles", "set_a", "set_b").join(classes, ["set_a", "set_b"], "left").select(
         "doc_id", "n_shingles",

@@ -1,9 +1,8 @@
 """Iterative graph operators on edge DataFrames.
 
-Both walks run a small, fixed-shape join per round and stop when a round
-changes nothing.  Each round's result is checkpointed (reliable checkpoint in
-the session's checkpoint folder) so lineage stays short and a lost executor
-only recomputes one round.
+All of them run a small, fixed-shape join per round and stop when a round
+changes nothing.  Each round's result is written to the session's checkpoint
+folder so lineage stays short and a lost executor only recomputes one round.
 """
 
 from __future__ import annotations
@@ -11,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracklake.session import stored
+
 
 def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
@@ -87,23 +88,16 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     Min-label propagation with pointer jumping: each round a node takes the
     smallest label among itself and its neighbours, then the label of its
     label, so labels spread along edges and shortcut through earlier winners.
+    Each row tells whether its label is new, so no round is compared with the one before.
     """
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(F.col("a").isNotNull() & F.col("b").isNotNull())
-    both = e.union(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).filter(F.col("a") != F.col("b")).distinct()
-    both = _cut(both)
-    nodes = e.select(F.col("a").alias("node")).union(e.select(F.col("b").alias("node"))).distinct()
-    labels = _cut(nodes.withColumn("label", F.col("node")))
-    while True:
-        via_edges = both.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "nl"), "b").groupBy("a").agg(
-            F.min("nl").alias("nl")
-        )
-        step = labels.join(via_edges.withColumnRenamed("a", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
-        jump = step.alias("s").join(step.select(F.col("node").alias("l"), F.col("label").alias("ll")), F.col("s.label") == F.col("l"), "left")
-        new = _cut(jump.select("node", F.least("label", F.coalesce("ll", "label")).alias("label")))
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    both = stored(e.union(e.select("b", "a")).distinct())
+    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("label")))
+    moved = True
+    while moved:
+        via_edges = both.join(labels.select(F.col("node").alias("b"), "label"), "b").select("a", "label", F.lit(None).alias("old"))
+        step = labels.select("node", "label", F.col("label").alias("old")).union(via_edges).groupBy("node").agg(F.min("label").alias("label"), F.min("old").alias("old"))
+        jump = step.join(step.select(F.col("node").alias("label"), F.col("label").alias("next")), "label")
+        labels = stored(jump.select("node", F.col("next").alias("label"), (F.col("next") != F.col("old")).alias("moved")))
+        moved = not labels.where("moved").isEmpty()
+    return labels.select("node", F.col("label").alias("component"))
