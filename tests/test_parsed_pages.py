@@ -42,6 +42,20 @@ def test_pages_count_only_once_they_are_applied(spark):
     assert store.pages(besides="second").count() == 5
 
 
+def test_pages_of_one_file_are_parsed_by_several_tasks(spark):
+    smallest = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    t = landed(spark, search=[(run, 1, [issue(run, "01T10:00")]) for run in range(40)])
+    store, had = TableStore(spark, os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "tables")), spark.conf.get(smallest)
+    spark.conf.set(smallest, "1b")  # these few pages would fit one task
+    try:
+        kept, _ = store.keep_pages(t.pages.coalesce(1), "first")
+    finally:
+        spark.conf.set(smallest, had)
+    issues = kept.where("resource = 'issues'")
+    assert issues.count() == 40
+    assert issues.select("_metadata.file_path").distinct().count() > 1
+
+
 def test_quarantine_parses_each_page_once(spark):
     assert _plan(pages.quarantine_failed_pages(_tracker(spark))).count("Generate inline") <= 3  # one for each landed table
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, TimestampNTZType
 
-from tracklake.sources.landing import PARSED_SCHEMA, parse_pages
+from tracklake.sources.landing import PAGE_ID, PARSED_SCHEMA, parse_pages
 from tracklake.tables import INSERT, TABLES, Table
 
 LOADED_AT = "etl_loaded_at"
@@ -166,12 +166,14 @@ class TableStore:
     def keep_pages(self, pages: DataFrame, batch: str) -> tuple[DataFrame, str]:
         """Parse pages and write them, one folder for each kind of record; returns them as written, and where.
 
-        They count as applied only after :meth:`mark_applied`.
+        They are dealt out by page first, so that a few large files are parsed, and
+        read by later steps, in as many tasks as the cluster can run. They count as
+        applied only after :meth:`mark_applied`.
         """
         number = max((n for n, _ in self._versions(f"applied_pages/batch={batch}")), default=0) + 1
         path = f"{self.root}/applied_pages/batch={batch}/version={number}"
         kind = F.concat(F.lit("_"), "resource")  # an empty name would be read as null
-        parse_pages(pages).withColumn("kind", kind).drop("body", "resource").write.partitionBy("kind").parquet(path)
+        parse_pages(pages.repartition(*PAGE_ID)).withColumn("kind", kind).drop("body", "resource").write.partitionBy("kind").parquet(path)
         return self.read_pages([path]), path
 
     def mark_applied(self, path: str) -> None:
